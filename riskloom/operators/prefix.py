@@ -14,26 +14,29 @@ from pyspark.sql import functions as F
 
 
 def running_total(df: DataFrame, order, value, out: str, inclusive: bool = True, descending: bool = False,
-                  partitions: int | None = None) -> DataFrame:
+                  group=(), partitions: int | None = None) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows before (and, if ``inclusive``, at) each row.
 
-    ``order`` (a column name or list of names) must be unique per row; ``value``
-    may be a name or a list of names, giving one output per value with ``out``
-    as prefix when several are given.
+    Sums restart for each value of the ``group`` columns.  ``order`` (a name or
+    list of names) must be unique per row within a group; ``value`` may be a
+    name or a list of names, giving one output per value with ``out`` as prefix
+    when several are given.
     """
+    group = [group] if isinstance(group, str) else list(group)
     order = [order] if isinstance(order, str) else list(order)
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if len(values) == 1 else [f"{out}_{v}" for v in values]
     keys = [F.desc(c) if descending else F.asc(c) for c in order]
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
-    totals = ranged.groupBy("_pid").agg(*[F.sum(v).alias(f"_t{i}") for i, v in enumerate(values)])
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_t{i}").over(before), F.lit(0)).alias(f"_o{i}")
-                                      for i in range(len(values))])
+    ranged = df.repartitionByRange(n, *group, *keys).withColumn("_pid", F.spark_partition_id())
+    totals = ranged.groupBy(*group, "_pid").agg(*[F.sum(v).alias(f"_t{i}") for i, v in enumerate(values)])
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group, "_pid", *[F.coalesce(F.sum(f"_t{i}").over(before), F.lit(0)).alias(f"_o{i}")
+                                              for i in range(len(values))])
     local_end = 0 if inclusive else -1
-    local = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, local_end)
-    j = ranged.join(F.broadcast(offsets), "_pid")
+    local = Window.partitionBy("_pid", *group).orderBy(*keys).rowsBetween(Window.unboundedPreceding, local_end)
+    # At most one offset row per partition and group value.
+    j = ranged.join(F.broadcast(offsets), [*group, "_pid"])
     cols = [(F.col(f"_o{i}") + F.coalesce(F.sum(v).over(local), F.lit(0))).alias(o)
             for i, (v, o) in enumerate(zip(values, outs))]
     return j.select(*df.columns, *cols)
