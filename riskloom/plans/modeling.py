@@ -11,6 +11,7 @@ from riskloom.config import FORECAST_TARGETS, TOP_TYPES, TRAIN_RATIO
 from riskloom.operators import modelrows as mr
 from riskloom.operators.profiling import top_type_list
 from riskloom.plans.inputs import Feeds
+from riskloom.session import checkpoint_dir
 
 
 class ModelInputs(Feeds):
@@ -18,6 +19,12 @@ class ModelInputs(Feeds):
 
     ratio = TRAIN_RATIO
 
+    @cached_property
+    def panel_features(self) -> DataFrame:
+        """The feature panel, checkpointed once: model jobs run many actions over it."""
+        checkpoint_dir(self.spark)
+        return Feeds.panel_features.func(self).checkpoint()
+
     @cached_property
     def model_rows(self) -> DataFrame:
         return mr.model_rows(self.panel_features)

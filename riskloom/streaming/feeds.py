@@ -30,7 +30,8 @@ READING_ORDER = ["ingested_at", "value"]
 
 
 def _month_key(ts: str = "ts"):
-    return F.date_format(F.col(ts), "yyyy-MM")
+    """Partition value yyyymm as an int, so that reading the table back infers the same type."""
+    return (F.year(ts) * 100 + F.month(ts)).cast("int")
 
 
 def clean_batch(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

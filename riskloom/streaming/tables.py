@@ -21,11 +21,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(p):
+        return False
+    # A table folder holds at least one partition folder once a write has committed.
+    return any(st.isDirectory() and "=" in st.getPath().getName() for st in fs.listStatus(p))
 
 
 def latest_per_key(rows: DataFrame, keys, order) -> DataFrame:
-    """One row per key: the greatest by the ``order`` columns (compared in sequence)."""
+    """One row per key: the greatest by the ``order`` columns (compared in sequence).
+
+    Remaining ties are broken by the other columns in column order (null lowest),
+    so the winner never depends on partitioning.
+    """
     cols = [c for c in rows.columns if c not in keys]
     best = F.max(F.struct(*[F.col(o) for o in order], *[F.col(c).alias(f"_c_{c}") for c in cols])).alias("_b")
     g = rows.groupBy(*keys).agg(best)
@@ -56,8 +63,14 @@ class KeyedTable:
         """Write ``merged`` over exactly the partitions it holds."""
         checkpoint_dir(self.spark)
         frozen = merged.checkpoint()
-        (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partitions).parquet(self.path))
+        conf = self.spark.conf
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = conf.get(key, "STATIC")
+        conf.set(key, "DYNAMIC")
+        try:
+            frozen.write.mode("overwrite").partitionBy(*self.partitions).parquet(self.path)
+        finally:
+            conf.set(key, before)
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge ``rows`` by key, keeping the greatest version of each key."""
