@@ -118,8 +118,10 @@ def lsh_neighbours(spark, bucket_length: float = 2.0, tables: int = 5, seed: int
     """
     def find(x: np.ndarray, k: int) -> np.ndarray:
         from pyspark.ml.feature import BucketedRandomProjectionLSH
-        from pyspark.ml.linalg import Vectors
-        df = spark.createDataFrame([(i, Vectors.dense(r)) for i, r in enumerate(x)], "id long, v vector")
+        from pyspark.ml.linalg import Vectors, VectorUDT
+        from pyspark.sql.types import LongType, StructField, StructType
+        schema = StructType([StructField("id", LongType()), StructField("v", VectorUDT())])
+        df = spark.createDataFrame([(i, Vectors.dense(r)) for i, r in enumerate(x)], schema)
         model = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length,
                                             numHashTables=tables, seed=seed).fit(df)
         pairs = (model.approxSimilarityJoin(df, df, float("inf"), "d")

@@ -102,3 +102,7 @@ select period, cast(month(period) as integer) as month, cast(year(period) as int
   sin(2 * pi() * month(period) / 12) as month_sin, cos(2 * pi() * month(period) / 12) as month_cos,
   case when month(period) in (4, 5, 10, 11) then 1 else 0 end as rainy_season
 from periods""")
+
+READING_DROP_COUNTS_SQL = with_base("""
+select variable, count(*) as n_read, count(*) filter (where ts is null or value is null) as n_dropped
+from typed_readings group by variable""")
