@@ -164,7 +164,7 @@ def normalize_code(col: Column | str) -> Column:
 
 
 def normalize_key_py(text: str | None) -> str | None:
-    """Plain-Python reference of :func:`normalize_key`, for tests and small lookups."""
+    """Plain-Python version of :func:`normalize_key`, for tests and small lookups."""
     if text is None:
         return None
     return _stripped_nfkd_str(text).upper().strip()

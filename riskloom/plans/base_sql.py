@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the shared first steps of the jobs.
 
-Each job's reference query is a top-level constant beside the job; they are
+Each job's SQL restatement is a top-level constant beside the job; they are
 built from the common table expressions below, over views named after the
 feeds (``temperature_obs``, ``rainfall_obs``, ``humidity_obs``,
 ``incident_reports``).  They restate what a job returns as plain SQL, written
