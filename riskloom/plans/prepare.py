@@ -67,6 +67,13 @@ def load_raw_feeds(spark: SparkSession, data_dir: str, extract_dir: str | None =
     return feed_io.load_raw_feeds(spark, data_dir, out)
 
 
+def scan_csv(spark: SparkSession, data_dir: str, extract_dir: str | None = None) -> DataFrame:
+    """Reading rows read back from headed CSV extracts of the feeds (written first when absent)."""
+    out = extract_dir or work_dir(spark, "raw_extracts")
+    feed_io.load_raw_feeds(spark, data_dir, out)
+    return feed_io.read_readings(spark, out, fmt="csv").select(*feed_io.READING_COLUMNS)
+
+
 def monthly_entity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return Feeds(spark, data_dir).entity_stats
 

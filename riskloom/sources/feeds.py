@@ -30,6 +30,11 @@ INCIDENT_SCHEMA = T.StructType(
     + [T.StructField("updated_at", T.TimestampType())]
 )
 
+# Microsecond timestamps survive a CSV round trip only with an explicit format.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Nulls are written as this token so that empty texts and missing fields stay apart.
+CSV_NULL = "\\N"
+
 READING_COLUMNS = ["variable"] + [f.name for f in READING_SCHEMA.fields]
 OPTIONAL_READING_COLUMNS = ("lat", "lon", "station_code")
 
@@ -50,7 +55,9 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_reading_table(spark: SparkSession, path: str, variable: str, fmt: str = "parquet") -> DataFrame:
     """One reading feed, tagged with its variable, with the declared all-text schema."""
     if fmt == "csv":
-        raw = spark.read.csv(path, header=True, schema=READING_SCHEMA)
+        raw = spark.read.csv(path, header=True, schema=READING_SCHEMA, multiLine=True, escape='"',
+                             ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                             timestampFormat=CSV_TIMESTAMP_FORMAT, nullValue=CSV_NULL)
     else:
         raw = spark.read.parquet(path)
     return _conform(raw, READING_SCHEMA).select(F.lit(variable).alias("variable"), "*")
@@ -78,7 +85,9 @@ def read_incidents(spark: SparkSession, data_dir: str, fmt: str = "parquet") ->
     """The incident log with its declared schema (text fields, typed id and stamp)."""
     if fmt == "csv":
         raw = spark.read.csv(os.path.join(data_dir, f"{INCIDENT_TABLE}.csv"), header=True, schema=INCIDENT_SCHEMA,
-                             multiLine=True, escape='"')
+                             multiLine=True, escape='"', ignoreLeadingWhiteSpace=False,
+                             ignoreTrailingWhiteSpace=False, timestampFormat=CSV_TIMESTAMP_FORMAT,
+                             nullValue=CSV_NULL)
     else:
         raw = spark.read.parquet(table_path(data_dir, INCIDENT_TABLE))
     return _conform(raw, INCIDENT_SCHEMA)
@@ -99,7 +108,9 @@ def write_extract(df: DataFrame, path: str, skip_empty: bool = True) -> bool:
         return False
     if skip_empty and df.isEmpty():
         return False
-    df.write.mode("ignore").option("header", True).option("escape", '"').csv(path)
+    (df.write.mode("ignore").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("nullValue", CSV_NULL).csv(path))
     return True
 
 

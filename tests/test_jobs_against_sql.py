@@ -14,6 +14,8 @@ CASES = [
     (prepare.normalize_keys, prepare_sql.NORMALIZE_KEYS_SQL),
     (prepare.normalize_types, prepare_sql.NORMALIZE_TYPES_SQL),
     (prepare.clean_readings, prepare_sql.CLEAN_READINGS_SQL),
+    (prepare.scan_csv, prepare_sql.LOAD_RAW_FEEDS_SQL),
+    (prepare.reading_drop_counts, prepare_sql.READING_DROP_COUNTS_SQL),
     (prepare.clean_incidents, prepare_sql.CLEAN_INCIDENTS_SQL),
     (prepare.severity_index, prepare_sql.SEVERITY_INDEX_SQL),
     (prepare.monthly_entity_stats, prepare_sql.MONTHLY_ENTITY_STATS_SQL),
