@@ -17,43 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.llm.words import ALPHANUMERIC, SLICE_BYTES, Words, join_runs, run_hashes, text_slices
+from riskloom.llm.words import ALPHANUMERIC, SLICE_BYTES, Windows, Words, text_slices
 
 #: Bytes of benchmark text whose windows are sent to the executors at once.
 BLOCK_BYTES = 32_000_000
 
 
-class _Windows:
-    """The windows of one length in a slice of texts, and the runs that winnowing keeps."""
-
-    def __init__(self, words: Words, length: int):
-        self.run = (length + 1) // 2
-        self.shift = length - self.run
-        self.runs = run_hashes(words.hash, self.run)
-        self.valid = words.room()[:max(0, len(words.hash) - length + 1)] >= length
-
-    def kept(self) -> np.ndarray:
-        """Positions of runs that are the smallest of some window."""
-        count = len(self.valid)
-        low = self.runs[:count].copy()
-        for i in range(1, self.shift + 1):
-            np.minimum(low, self.runs[i:i + count], out=low)
-        low[~self.valid] = 0
-        high = np.zeros(len(self.runs), dtype=np.uint64)
-        for i in range(self.shift + 1):
-            np.maximum(high[i:i + count], low, out=high[i:i + count])
-        return np.flatnonzero((high == self.runs) & (high > 0))
-
-    def around(self, runs: np.ndarray) -> np.ndarray:
-        """Starts of the windows that hold one of the given runs."""
-        starts = np.unique(runs[:, None] - np.arange(self.shift + 1))
-        starts = starts[(starts >= 0) & (starts < len(self.valid))]
-        return starts[self.valid[starts]]
-
-    def hashes(self, starts: np.ndarray) -> np.ndarray:
-        return join_runs(self.runs[starts], self.runs[starts + self.shift], self.run)
-
-
 def _passages(items: list[str], window: int) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """By window length: kept run hashes, and window hashes with their items, both sorted."""
     found: dict[int, list] = {}
@@ -61,7 +30,7 @@ def _passages(items: list[str], window: int) -> dict[int, tuple[np.ndarray, np.n
         words = Words(data, offsets, ALPHANUMERIC, lower=True)
         sizes = np.diff(words.first)
         for length in {min(window, int(n)) for n in np.unique(sizes) if n}:
-            windows = _Windows(words, length)
+            windows = Windows(words, length)
             row = words.rows()
             own = (sizes >= window) if length == window else (sizes == length)
             starts = np.flatnonzero(windows.valid & own[row[:len(windows.valid)]])
@@ -86,7 +55,7 @@ def _marks(words: Words, passages: dict) -> tuple[np.ndarray, np.ndarray, np.nda
     edge = np.zeros(len(words.hash) + 1, dtype=np.int64)
     rows, items = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
     for length, (runs, hashes, item) in passages.items():
-        windows = _Windows(words, length)
+        windows = Windows(words, length)
         kept = windows.kept()
         starts = windows.around(kept[_holds(runs, windows.runs[kept])])
         own = windows.hashes(starts)

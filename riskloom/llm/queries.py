@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import decontamination, packing, simhash, tokens
+from riskloom.llm import decontamination, packing, simhash, substrings, tokens
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,3 +38,9 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None =
     pieces = tokens.token_pieces(_table(spark, data_dir, "documents"), tokenizer, end_id=2, capacity=1024)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(pieces, capacity=1024)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the passages of 50 words and more that a document with a smaller id has."""
+    left = substrings.remove_repeats(_table(spark, data_dir, "documents"), window=50)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -127,3 +127,39 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
             return made[:len(words) - length + 1]
         part = join_runs(part[:-size], part[size:], size)
         size *= 2
+
+
+class Windows:
+    """The windows of one length in a slice of texts, each seen as two runs of half its length.
+
+    Winnowing keeps the smallest run of every window, so two texts that share a window share
+    a kept run.
+    """
+
+    def __init__(self, words: Words, length: int):
+        self.run = (length + 1) // 2
+        self.shift = length - self.run
+        self.runs = run_hashes(words.hash, self.run)
+        self.valid = words.room()[:max(0, len(words.hash) - length + 1)] >= length
+
+    def kept(self) -> np.ndarray:
+        """Positions of runs that are the smallest of some window."""
+        count = len(self.valid)
+        low = self.runs[:count].copy()
+        for i in range(1, self.shift + 1):
+            np.minimum(low, self.runs[i:i + count], out=low)
+        low[~self.valid] = 0
+        high = np.zeros(len(self.runs), dtype=np.uint64)
+        for i in range(self.shift + 1):
+            np.maximum(high[i:i + count], low, out=high[i:i + count])
+        return np.flatnonzero((high == self.runs) & (high > 0))
+
+    def around(self, runs: np.ndarray) -> np.ndarray:
+        """Starts of the windows that hold one of the given runs."""
+        starts = np.unique(runs[:, None] - np.arange(self.shift + 1))
+        starts = starts[(starts >= 0) & (starts < len(self.valid))]
+        return starts[self.valid[starts]]
+
+    def hashes(self, starts: np.ndarray) -> np.ndarray:
+        """Hashes of whole windows."""
+        return join_runs(self.runs[starts], self.runs[starts + self.shift], self.run)
