@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import decontamination, packing, simhash, substrings, tokens
+from riskloom.llm import decontamination, packing, simhash, substrings, tokens, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +44,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the passages of 50 words and more that a document with a smaller id has."""
     left = substrings.remove_repeats(_table(spark, data_dir, "documents"), window=50)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate embeddings of one label: cosine 0.93 and more."""
+    return vectors.near_vectors(_table(spark, data_dir, "embeddings"), min_cosine=0.93)
