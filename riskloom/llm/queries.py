@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import decontamination, packing, simhash, substrings, tokens, vectors
+from riskloom.llm import decontamination, lines, packing, simhash, substrings, tokens, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate embeddings of one label: cosine 0.93 and more."""
     return vectors.near_vectors(_table(spark, data_dir, "embeddings"), min_cosine=0.93)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the lines that came before, exactly or within two edits."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return lines.remove_repeated_lines(docs, edits=2)

@@ -23,7 +23,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 SENT_BYTES = 64_000_000
 
 
-def join_texts(docs: DataFrame, side: DataFrame, key: str, row_bytes: Column, how: str) -> DataFrame:
+def join_texts(docs: DataFrame, side: DataFrame, key: str | list[str], row_bytes: Column, how: str) -> DataFrame:
     """Join long texts to a stored side table whose rows take about ``row_bytes`` each.
 
     A side table of at most ``SENT_BYTES`` is broadcast, so that texts stay where they are;
