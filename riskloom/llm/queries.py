@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import decontamination, lines, packing, simhash, substrings, tokens, vectors
+from riskloom.llm import decontamination, language, lines, packing, quality, simhash, substrings, tokens, toxicity, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,33 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the lines that came before, exactly or within two edits."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return lines.remove_repeated_lines(docs, edits=2)
+
+
+def _fold(folds: int) -> Column:
+    """Fold of a row for held-out tests, by a checksum of its doc_id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; those of fold 2 of 4 teach nothing."""
+    docs = _table(spark, data_dir, "documents")
+    found = language.identify_language(docs, docs.where(_fold(4) != 2))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; the labels of fold 0 of 5 teach nothing."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(_fold(5) != 0).select("doc_id", F.col("toxic").alias("label"))
+    scores = toxicity.score_toxicity(docs, docs, labels)
+    return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; the documents of fold 2 of 4 and their labels teach nothing."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(_fold(4) != 2).select("doc_id", F.col("quality").alias("label"))
+    scores = quality.score_quality(docs, docs.where(_fold(4) != 2), labels)
+    return scores.select("doc_id", (_fold(4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
