@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import decontamination, language, lines, packing, quality, simhash, substrings, tokens, toxicity, vectors
+from riskloom.llm import decontamination, language, lines, packing, personal_data, quality, simhash, substrings, tokens, toxicity, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +85,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = quality.score_quality(docs, docs.where(_fold(4) != 2), labels)
     return scores.select("doc_id", (_fold(4) == 2).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
+    counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.listed(F.col("spans")).alias("spans"))
