@@ -8,6 +8,7 @@ edit distance, whose states are bits of one number per edit allowed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,19 +20,31 @@ _ROW = ["doc_id", "text_key"]
 _PLACE = [*_ROW, "line_no"]
 
 
-def _segment(size: Column, number: int, edits: int) -> tuple[Column, Column]:
-    """First character (from 1) and length of a segment; the last segments take the remainder."""
+def _keys(line: Column, places: list[tuple[int, int, int]], edits: int) -> Column:
+    """A key for each (less, number, move): the substring of ``line`` where a line that is ``less``
+    characters shorter has its segment of that number, moved by ``move`` characters.
+
+    Segments are equally long but for the last ones, which take the remainder.  The places are data
+    for one short expression, as an expression for each would be too long to be compiled well.
+    """
     parts = edits + 1
-    short = F.floor(size / parts).cast("int")
-    longer = (size % parts).cast("int")
-    return number * short + F.greatest(F.lit(0), number - parts + longer) + 1, short + (longer > parts - 1 - number).cast("int")
+
+    def key(line_size: Column, place: Column) -> Column:
+        size, number = line_size - place["less"], place["number"]
+        longer = size % parts
+        short = ((size - longer) / parts).cast("int")
+        at = number * short + F.greatest(F.lit(0), number - parts + longer) + 1 + place["move"]
+        length = short + (longer >= parts - number).cast("int")
+        return F.when(at > 0, F.xxhash64(size, number, F.substring(line, at, length)))
+
+    listed = F.array(*[F.struct(F.lit(less).alias("less"), F.lit(number).alias("number"), F.lit(move).alias("move"))
+                       for less, number, move in places])
+    return F.transform(F.array(F.length(line)), lambda size: F.transform(listed, lambda place: key(size, place)))[0]
 
 
 def segment_keys(line: Column, edits: int) -> Column:
     """Keys under which a line is indexed: its length and its ``edits + 1`` segments."""
-    size = F.length(line)
-    spans = [_segment(size, i, edits) for i in range(edits + 1)]
-    return F.array(*[F.xxhash64(size, F.lit(i), F.substring(line, at, length)) for i, (at, length) in enumerate(spans)])
+    return _keys(line, [(0, number, 0) for number in range(edits + 1)], edits)
 
 
 def probe_keys(line: Column, edits: int) -> Column:
@@ -40,14 +53,8 @@ def probe_keys(line: Column, edits: int) -> Column:
     If the first i segments hold at least i edits before a match, segment i + 1 has moved by at
     most i characters seen from the left, and by what is left of the edits seen from the right.
     """
-    keys = []
-    for less in range(edits + 1):
-        size = F.length(line) - less
-        for i in range(edits + 1):
-            at, length = _segment(size, i, edits)
-            for move in range(max(-i, less - edits + i), min(i, less + edits - i) + 1):
-                keys.append(F.when(at + move > 0, F.xxhash64(size, F.lit(i), F.substring(line, at + move, length))))
-    return F.array(*keys)
+    return _keys(line, [(less, i, move) for less in range(edits + 1) for i in range(edits + 1)
+                        for move in range(max(-i, less - edits + i), min(i, less + edits - i) + 1)], edits)
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -57,33 +64,40 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     places further, with at most e edits; one step per character of b moves all bits at once.
     """
     band = (1 << (2 * edits + 1)) - 1
-    chars, others = F.split(a, ""), F.split(b, "")
 
-    def step(states: Column, at: Column) -> Column:
-        own = F.get(others, at)
+    def step(state: Column, char: Column) -> Column:
+        # The characters of a travel in the state: outside it they would be split again at every step.
+        at = state["at"]
         match = reduce(lambda x, y: x.bitwiseOR(y), [
-            F.when(F.get(chars, at + (k - edits)) == own, F.lit(1 << k)).otherwise(F.lit(0)) for k in range(2 * edits + 1)])
-        new = [states["s0"].bitwiseAND(match)]
+            F.when(F.get(state["chars"], at + (k - edits)) == char, F.lit(1 << k)).otherwise(F.lit(0))
+            for k in range(2 * edits + 1)])
+        new = [state["s0"].bitwiseAND(match)]
         for e in range(1, edits + 1):
-            before = states[f"s{e - 1}"]
-            new.append(states[f"s{e}"].bitwiseAND(match).bitwiseOR(before).bitwiseOR(F.shiftright(before, 1))
+            before = state[f"s{e - 1}"]
+            new.append(state[f"s{e}"].bitwiseAND(match).bitwiseOR(before).bitwiseOR(F.shiftright(before, 1))
                        .bitwiseOR(F.shiftleft(new[-1], 1)).bitwiseAND(F.lit(band)))
-        return F.struct(*[state.alias(f"s{e}") for e, state in enumerate(new)])
+        return F.struct((at + 1).alias("at"), state["chars"].alias("chars"),
+                        *[value.alias(f"s{e}") for e, value in enumerate(new)])
+
+    first = F.struct(F.lit(0).alias("at"), F.split(a, "").alias("chars"),
+                     *[F.lit((((1 << (e + 1)) - 1) << edits) & band).alias(f"s{e}") for e in range(edits + 1)])
+    ends = F.length(a) - F.length(b) + edits
+    last = F.aggregate(F.filter(F.split(b, ""), lambda char: char != ""), first, step, lambda state: state[f"s{edits}"])
+    return F.when(ends.between(0, 2 * edits),
+                  F.getbit(last.cast("long"), F.greatest(F.lit(0), F.least(ends, F.lit(63)))) == 1).otherwise(False)
+
 
-    first = F.struct(*[F.lit(((1 << (e + 1)) - 1) << edits).alias(f"s{e}") for e in range(edits + 1)])
-    count = F.length(b)
-    last = F.aggregate(F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>")),
-                       first, step, lambda states: states[f"s{edits}"])
-    ends = F.length(a) - count + edits
-    return F.when(ends.between(0, 2 * edits), F.getbit(last.cast("long"), F.greatest(F.lit(0), F.least(ends, F.lit(63)))) == 1).otherwise(False)
+def _picked(text: Column, numbers: Column, make: Callable[[Column, Column], Column]) -> Column:
+    """``make(number, line)`` for the lines with the given numbers; the text is split once."""
+    lines = F.array(F.split(text, "\n", -1))
+    return F.transform(lines, lambda every: F.transform(numbers, lambda i: make(i, F.get(every, i))))[0]
 
 
 def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The text of every line whose number is in ``lines`` of ``places``, a stored table by document."""
     found = join_texts(docs, places, _ROW, F.size("lines") * 4 + 50, "inner")
-    every = F.split("text", "\n", -1)
-    line = F.transform("lines", lambda i: F.struct(i.alias("line_no"), F.get(every, i).alias("line")))
-    return found.select(*_ROW, F.inline(line))
+    lines = _picked(F.col("text"), F.col("lines"), lambda i, line: F.struct(i.alias("line_no"), line.alias("line")))
+    return found.select(*_ROW, F.inline(lines))
 
 
 def _by_document(places: DataFrame, name: str) -> DataFrame:
@@ -126,11 +140,11 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, near_length: int = 30
     left = left.select(F.struct(*_ROW).alias("_row"), F.col("lines").alias("_kept"))
     row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_key")))
     joined = join_texts(docs.withColumn("_row", row), left, "_row", F.size("_kept") * 4 + 50, "left")
-    every = F.split("text", "\n", -1)
-    total = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.filter(every, lambda x: F.trim(x) != "")))
+    total = F.when(F.col("text").isNull(), 0).otherwise(
+        F.size(F.filter(F.split("text", "\n", -1), lambda line: F.trim(line) != "")))
     kept = F.when(F.col("doc_id").isNull(), total).otherwise(F.coalesce(F.size("_kept"), F.lit(0)))
     text = F.when(total == kept, F.col("text")).otherwise(
-        F.array_join(F.transform(F.coalesce("_kept", F.array().cast("array<int>")), lambda i: F.get(every, i)), "\n"))
+        F.array_join(_picked(F.col("text"), F.coalesce("_kept", F.array().cast("array<int>")), lambda i, line: line), "\n"))
     counts = {"n_lines": total.cast("long"), "n_removed": (total - kept).cast("long")}
     others = [F.col(name) if name != "text" else text.alias("text") for name in docs.columns if name not in counts]
     return joined.select(*others, *[value.alias(name) for name, value in counts.items()])
