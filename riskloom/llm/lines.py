@@ -76,8 +76,12 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
             before = state[f"s{e - 1}"]
             new.append(state[f"s{e}"].bitwiseAND(match).bitwiseOR(before).bitwiseOR(F.shiftright(before, 1))
                        .bitwiseOR(F.shiftleft(new[-1], 1)).bitwiseAND(F.lit(band)))
-        return F.struct((at + 1).alias("at"), state["chars"].alias("chars"),
-                        *[value.alias(f"s{e}") for e, value in enumerate(new)])
+        after = F.struct((at + 1).alias("at"), state["chars"].alias("chars"),
+                         *[value.alias(f"s{e}") for e, value in enumerate(new)])
+        same = F.struct((at + 1).alias("at"), state["chars"].alias("chars"), *[state[f"s{e}"].alias(f"s{e}") for e in range(edits + 1)])
+        # No state is left, or all characters so far are equal and one more changes nothing.
+        return (F.when(state[f"s{edits}"] == 0, state)
+                .when((state["s0"] == 1 << edits) & (at >= edits) & (F.get(state["chars"], at) == char), same).otherwise(after))
 
     first = F.struct(F.lit(0).alias("at"), F.split(a, "").alias("chars"),
                      *[F.lit((((1 << (e + 1)) - 1) << edits) & band).alias(f"s{e}") for e in range(edits + 1)])
@@ -87,6 +91,21 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
                   F.getbit(last.cast("long"), F.greatest(F.lit(0), F.least(ends, F.lit(63)))) == 1).otherwise(False)
 
 
+def _shared_start(a: Column, b: Column) -> Column:
+    """Number of characters that two different strings have in common at their start."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(30))])
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+        F.substring(a, F.lit(1), n + step) == F.substring(b, F.lit(1), n + step), n + step).otherwise(n))
+
+
+def without_shared_ends(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """Cut what two different strings have in common at both ends, which no edit has to touch."""
+    for _ in range(2):
+        pairs = pairs.withColumn("_same", _shared_start(F.col(a), F.col(b)))
+        pairs = pairs.withColumns({name: F.reverse(F.substring(name, F.col("_same") + 1, F.length(name))) for name in (a, b)})
+    return pairs.drop("_same")
+
+
 def _picked(text: Column, numbers: Column, make: Callable[[Column, Column], Column]) -> Column:
     """``make(number, line)`` for the lines with the given numbers; the text is split once."""
     lines = F.array(F.split(text, "\n", -1))
@@ -132,9 +151,12 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, near_length: int = 30
     compared = pairs.select("a.*").union(pairs.select("b.*"))
     texts = stored(_lines_at(keyed, _by_document(compared, "compared-lines")).select(place.alias("at"), "line"),
                    "compared-texts")
-    near = (pairs.join(texts.select(F.col("at").alias("a"), F.col("line").alias("line_a")), "a")
-            .join(texts.select(F.col("at").alias("b"), F.col("line").alias("line_b")), "b")
-            .where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("b.*").distinct())
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    compared = (pairs.join(texts.select(F.col("at").alias("a"), F.col("line").alias("line_a")), "a")
+                .join(texts.select(F.col("at").alias("b"), F.col("line").alias("line_b")), "b"))
+    # Few bytes but much work: written in many parts, or Spark would compare all pairs in one task.
+    compared = stored(without_shared_ends(compared.repartition(parts), "line_a", "line_b"), "pairs-with-texts")
+    near = compared.where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("b.*").distinct()
     left = _by_document(firsts.join(stored(near, "near-lines"), _PLACE, "left_anti"), "kept-lines")
 
     left = left.select(F.struct(*_ROW).alias("_row"), F.col("lines").alias("_kept"))
