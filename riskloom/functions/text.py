@@ -60,7 +60,7 @@ HANGUL_FIRST, HANGUL_LAST = 0xAC00, 0xD7A3
 
 @functools.lru_cache(maxsize=1)
 def decomposition_tables() -> tuple[str, str, str, dict[str, str]]:
-    """Return (source, target, deleted, expansions) for the BMP.
+    """Return (source, target, deleted, expansions) up to U+2FFFF, where decompositions end.
 
     ``source[i]`` maps to ``target[i]``; characters in ``deleted`` map to nothing;
     ``expansions`` maps a character to its multi-character stripped decomposition.
@@ -68,7 +68,7 @@ def decomposition_tables() -> tuple[str, str, str, dict[str, str]]:
     (see :func:`_hangul_jamo`).
     """
     source, target, deleted, expansions = [], [], [], {}
-    for cp in range(0x10000):
+    for cp in range(0x30000):
         if 0xD800 <= cp <= 0xDFFF or HANGUL_FIRST <= cp <= HANGUL_LAST:
             continue
         ch = chr(cp)

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from riskloom.config import KMEANS_K_MAX, KMEANS_REFIT_STARTS, KMEANS_STARTS, SEED
 
-# Largest number of points whose exact silhouette is computed; beyond it use
-# the sampled estimate.
-SILHOUETTE_EXACT_MAX = 50_000
 RARITY_EPS = 1e-8
 
 
@@ -56,10 +53,7 @@ def rarity(assigned: DataFrame) -> DataFrame:
     return assigned.withColumn("rarity", (F.col("distance") - F.lit(m)) / F.lit(s + RARITY_EPS))
 
 
-def _point_matrix(points: DataFrame, vector: str, label: str, limit: int):
-    n = points.count()
-    if n > limit:
-        raise ValueError(f"{n} points exceed the exact silhouette limit {limit}; use the sampled silhouette")
+def _point_matrix(points: DataFrame, vector: str, label: str):
     rows = points.select(vector, label).collect()
     x = np.array([r[vector] for r in rows], dtype=float).reshape(len(rows), -1)
     y = np.array([r[label] for r in rows], dtype=int)
@@ -67,8 +61,11 @@ def _point_matrix(points: DataFrame, vector: str, label: str, limit: int):
 
 
 def _silhouette_rows(points: DataFrame, vector: str, label: str, ref_x: np.ndarray, ref_y: np.ndarray,
-                     self_in_ref: bool) -> DataFrame:
-    """Per point silhouette against a reference set held in a broadcast variable."""
+                     in_reference) -> DataFrame:
+    """Per point silhouette against a reference set held in a broadcast variable.
+
+    A point for which ``in_reference`` holds is one of the set and leaves itself out.
+    """
     bc = points.sparkSession.sparkContext.broadcast((ref_x, ref_y))
 
     def score(batches):
@@ -80,35 +77,35 @@ def _silhouette_rows(points: DataFrame, vector: str, label: str, ref_x: np.ndarr
                 continue
             x = np.stack(pdf[vector].to_numpy()).astype(float)
             y = pdf[label].to_numpy().astype(int)
-            d = np.sqrt(((x[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2))
+            itself = pdf["in_reference"].to_numpy()
             out = np.zeros(len(x))
             for i in range(len(x)):
+                d = np.sqrt(((rx - x[i]) ** 2).sum(axis=1))
                 own = ry == y[i]
-                n_own = own.sum() - (1 if self_in_ref else 0)
+                n_own = own.sum() - int(itself[i])
                 if n_own <= 0:
                     continue
-                a = d[i, own].sum() / n_own
-                b = min((d[i, ry == k].mean() for k in labels if k != y[i] and (ry == k).any()), default=np.nan)
+                a = d[own].sum() / n_own
+                b = min((d[ry == k].mean() for k in labels if k != y[i] and (ry == k).any()), default=np.nan)
                 if np.isnan(b):
                     continue
                 out[i] = (b - a) / max(a, b) if max(a, b) > 0 else 0.0
             yield pd.DataFrame({"s": out})
-    return points.select(vector, label).mapInPandas(score, "s double")
+    return points.select(vector, label, in_reference.alias("in_reference")).mapInPandas(score, "s double")
 
 
-def silhouette(points: DataFrame, vector: str = "scaled", label: str = "cluster",
-               limit: int = SILHOUETTE_EXACT_MAX) -> DataFrame:
+def silhouette(points: DataFrame, vector: str = "scaled", label: str = "cluster") -> DataFrame:
     """Mean Euclidean silhouette; 0 for a point alone in its cluster, -1 with one cluster.
 
     Each task scores a block of points against all points, so no pair rows are
-    formed; the point matrix (at most ``limit`` rows) is shipped once per executor.
+    formed; the point matrix (one row per entity) is shipped once per executor.
     """
-    x, y = _point_matrix(points, vector, label, limit)
+    x, y = _point_matrix(points, vector, label)
     k = len(np.unique(y))
     spark = points.sparkSession
     if k < 2:
         return spark.createDataFrame([(len(y), k, -1.0)], "n_points long, n_clusters int, silhouette double")
-    s = _silhouette_rows(points, vector, label, x, y, True)
+    s = _silhouette_rows(points, vector, label, x, y, F.lit(True))
     return s.agg(F.count(F.lit(1)).alias("n_points"), F.lit(k).cast("int").alias("n_clusters"),
                  F.avg("s").alias("silhouette"))
 
@@ -125,13 +122,13 @@ def sampled_silhouette(points: DataFrame, vector: str = "scaled", label: str = "
     rate = min(1.0, sample / max(n, 1))
     h = (F.abs(F.xxhash64(F.col(key), F.lit(seed))) % 1_000_000) / 1_000_000.0
     ref = points.filter(h < rate)
-    x, y = _point_matrix(ref, vector, label, max(4 * sample, 1))
+    x, y = _point_matrix(ref, vector, label)
     k = len(np.unique(y))
     spark = points.sparkSession
     if k < 2:
         return spark.createDataFrame([(n, len(y), k, -1.0)],
                                      "n_points long, n_reference long, n_clusters int, silhouette double")
-    s = _silhouette_rows(points, vector, label, x, y, False)
+    s = _silhouette_rows(points, vector, label, x, y, h < rate)
     return s.agg(F.count(F.lit(1)).alias("n_points"), F.lit(len(y)).cast("long").alias("n_reference"),
                  F.lit(k).cast("int").alias("n_clusters"), F.avg("s").alias("silhouette"))
 

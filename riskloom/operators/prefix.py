@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import checkpoint_dir
+
 
 def running_total(df: DataFrame, order, value, out: str, inclusive: bool = True, descending: bool = False,
                   group=(), partitions: int | None = None) -> DataFrame:
@@ -28,7 +30,10 @@ def running_total(df: DataFrame, order, value, out: str, inclusive: bool = True,
     outs = [out] if len(values) == 1 else [f"{out}_{v}" for v in values]
     keys = [F.desc(c) if descending else F.asc(c) for c in order]
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *group, *keys).withColumn("_pid", F.spark_partition_id())
+    # Range boundaries come from a sample, so a second evaluation could place rows differently:
+    # totals and rows are both read from one stored copy.
+    checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(n, *group, *keys).withColumn("_pid", F.spark_partition_id()).checkpoint()
     totals = ranged.groupBy(*group, "_pid").agg(*[F.sum(v).alias(f"_t{i}") for i, v in enumerate(values)])
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*group, "_pid", *[F.coalesce(F.sum(f"_t{i}").over(before), F.lit(0)).alias(f"_o{i}")

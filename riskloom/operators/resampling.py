@@ -6,12 +6,9 @@ row as an array expression.
 
 SMOTE adds synthetic positives x + u (y - x), with y one of the k nearest other
 positives of x.  The positive set is bounded by the panel (entity-months with
-an incident), not by the readings; the exact neighbour search ships it once to
-each executor and each task scores a block of positives with NumPy, so no pair
-rows are formed.  Above ``EXACT_MAX`` positives, use the approximate neighbour
-search (random-projection LSH), whose candidate lists are verified exactly.
-Every draw (base row, neighbour, u) is a hash of the seed and the synthetic
-row number, so the output does not depend on partitioning.
+an incident), not by the readings: its neighbours are searched where the job is
+planned, one positive at a time, and the synthetic rows are drawn on the
+executors.  For very large sets use the approximate neighbour search.
 """
 
 from __future__ import annotations
@@ -23,7 +20,6 @@ from pyspark.sql import functions as F
 
 from riskloom.config import SEED, SMOTE_K
 
-EXACT_MAX = 200_000
 
 
 def fit_standardizer(rows: DataFrame, vector: str = "features", dims: int | None = None):
@@ -54,29 +50,25 @@ def _hash_unit(seed: int, t: np.ndarray, salt: int) -> np.ndarray:
     return (z >> np.uint64(11)).astype(np.float64) / float(1 << 53)
 
 
-def _positives(rows: DataFrame, vector: str, label: str, limit: int) -> np.ndarray:
+def _positives(rows: DataFrame, vector: str, label: str) -> np.ndarray:
     pos = rows.filter(F.col(label) == 1)
-    n = pos.count()
-    if n > limit:
-        raise ValueError(f"{n} positives exceed the exact neighbour limit {limit}; use approximate neighbours")
     # A canonical order makes the draws independent of partitioning.
     got = sorted((list(map(float, r[vector])) for r in pos.select(vector).collect()))
     return np.array(got, dtype=float).reshape(len(got), -1)
 
 
-def exact_neighbours(x: np.ndarray, k: int, block: int = 1024) -> np.ndarray:
-    """Indices of the k nearest other rows of each row (ties to the lower index)."""
+def exact_neighbours(x: np.ndarray, k: int) -> np.ndarray:
+    """Indices of the k nearest other rows of each row (ties to the lower index), one row at a time."""
     out = np.zeros((len(x), k), dtype=np.int64)
-    for lo in range(0, len(x), block):
-        d = ((x[lo:lo + block, None, :] - x[None, :, :]) ** 2).sum(axis=2)
-        idx = np.arange(lo, min(lo + block, len(x)))
-        d[np.arange(len(idx)), idx] = np.inf
-        out[lo:lo + block] = np.argsort(d, axis=1, kind="stable")[:, :k]
+    for i in range(len(x)):
+        d = ((x - x[i]) ** 2).sum(axis=1)
+        d[i] = np.inf
+        out[i] = np.argsort(d, kind="stable")[:k]
     return out
 
 
 def smote(rows: DataFrame, vector: str = "scaled", label: str = "label", k: int = SMOTE_K, seed: int = SEED,
-          neighbours=None, limit: int = EXACT_MAX) -> DataFrame:
+          neighbours=None) -> DataFrame:
     """Fit rows (synthetic false) plus N - P synthetic positives; unchanged when P < 2 or N <= P.
 
     ``neighbours`` may supply a neighbour-index function (x, k) -> indices, for
@@ -88,7 +80,7 @@ def smote(rows: DataFrame, vector: str = "scaled", label: str = "label", k: int
     base = rows.select(F.lit(False).alias("synthetic"), F.col(label).cast("int").alias("label"), vector)
     if n_pos < 2 or n_neg <= n_pos:
         return base
-    x = _positives(rows, vector, label, limit)
+    x = _positives(rows, vector, label)
     kk = min(k, len(x) - 1)
     nb = (neighbours or exact_neighbours)(x, kk)
     spark = rows.sparkSession

@@ -12,29 +12,23 @@ from riskloom.functions.parse import parse_timestamp
 from riskloom.functions.text import normalize_code
 
 
-def extract_incidents(incidents: DataFrame, authorities=AUTHORITIES, limit: int | None = None,
-                      order_by: str = "report_id") -> DataFrame:
+def extract_incidents(incidents: DataFrame, authorities=AUTHORITIES) -> DataFrame:
     """Incident rows of the given authorities, matched after upper-casing and trimming.
 
     The authority comes back in its cleaned form; other columns are unchanged and
-    repeated rows are kept.  ``limit`` optionally keeps the first rows by
-    ``order_by`` (a deterministic cap; none by default).
+    repeated rows are kept.
     """
-    out = incidents
-    if limit is not None:
-        out = out.orderBy(order_by).limit(limit)
     code = normalize_code("authority")
-    return out.withColumn("authority", code).filter(F.col("authority").isin(*authorities))
+    return incidents.withColumn("authority", code).filter(F.col("authority").isin(*authorities))
 
 
 def extract_yearly(readings: DataFrame, region: str = REGION, first_year: int = FIRST_YEAR,
-                   last_year: int = LAST_YEAR, cap_per_year: int | None = None) -> DataFrame:
+                   last_year: int = LAST_YEAR) -> DataFrame:
     """Reading rows of one region whose parsed time lies in [first_year, last_year + 1).
 
     A string range on the raw time is added next to the parsed-time test: it is
     implied by it for every parsable time, and unlike the parsed test it reaches
-    the Parquet scan as a pushed filter.  ``cap_per_year`` optionally keeps the
-    first rows of each (variable, year) by time and station (none by default).
+    the Parquet scan as a pushed filter.
     """
     lo, hi = dt.datetime(first_year, 1, 1), dt.datetime(last_year + 1, 1, 1)
     ts = parse_timestamp("observed_at")
@@ -46,9 +40,5 @@ def extract_yearly(readings: DataFrame, region: str = REGION, first_year: int =
            .filter((F.col("_ts") >= F.to_timestamp(F.lit(str(lo))))
                    & (F.col("_ts") < F.to_timestamp(F.lit(str(hi)))))
            .withColumn("year", F.year("_ts")))
-    if cap_per_year is not None:
-        from pyspark.sql import Window
-        w = Window.partitionBy("variable", "year").orderBy("_ts", "station_code", "sensor_code", "ingested_at")
-        out = out.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= cap_per_year).drop("_rn")
     cols = [c for c in readings.columns if c != "variable"]
     return out.select("variable", "year", *cols)

@@ -111,9 +111,9 @@ def prepare_tables(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     f.monthly_wide.write.mode("overwrite").parquet(wide_path)
     wide = spark.read.parquet(wide_path)
     ent, reg = entity_stats_from_wide(wide, f.variables), region_stats_from_wide(wide, f.variables)
-    if not ent.isEmpty():
-        ent.write.mode("overwrite").partitionBy("variable").parquet(os.path.join(out_dir, "entity_stats"))
-        reg.write.mode("overwrite").partitionBy("variable").parquet(os.path.join(out_dir, "region_stats"))
+    for stats, name in ((ent, "entity_stats"), (reg, "region_stats")):
+        if not stats.isEmpty():
+            stats.write.mode("overwrite").partitionBy("variable").parquet(os.path.join(out_dir, name))
     return ent
 
 
