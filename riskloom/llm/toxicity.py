@@ -24,7 +24,7 @@ from riskloom.llm.words import ALPHANUMERIC, Words, text_slices
 #: Windows are single words.  This goes before each, in windows and dictionaries alike, because
 #: zstandard doesn't try to compress very short input.
 _LEAD = b"\0\1\2\3\4\5\6\7\0\7\6\5\4\3\2\1"
-_SETTINGS = {"min_match": 3, "strategy": zstandard.STRATEGY_BTOPT, "window_log": 17, "chain_log": 12, "hash_log": 12,
+_SETTINGS = {"min_match": 4, "strategy": zstandard.STRATEGY_LAZY2, "window_log": 17, "chain_log": 12, "hash_log": 12,
              "search_log": 6, "target_length": 64, "write_content_size": False, "write_checksum": False,
              "write_dict_id": False}
 #: A word enters a dictionary if at least this share of the texts of its kind has it ...
