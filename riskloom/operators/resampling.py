@@ -8,7 +8,9 @@ SMOTE adds synthetic positives x + u (y - x), with y one of the k nearest other
 positives of x.  The positive set is bounded by the panel (entity-months with
 an incident), not by the readings: its neighbours are searched where the job is
 planned, one positive at a time, and the synthetic rows are drawn on the
-executors.  For very large sets use the approximate neighbour search.
+executors.  For very large sets use the approximate neighbour search.  Every
+draw is a hash of the seed and the synthetic row number, so the output does not
+depend on partitioning.
 """
 
 from __future__ import annotations
