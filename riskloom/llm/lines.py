@@ -57,6 +57,28 @@ def probe_keys(line: Column, edits: int) -> Column:
                         for move in range(max(-i, less - edits + i), min(i, less + edits - i) + 1)], edits)
 
 
+#: Classes of letters that are counted to rule pairs out; rare letters share a class.
+_LETTERS = ("e", "t", "a", "o", "i", "n", "s", "r", "h", "d", "l", "u", "c", "m", "fz", "yq", "wj", "gx", "pk", "b", "v")
+
+
+def letter_counts(line: Column) -> Column:
+    """How often each class of letters occurs, modulo 8, in three bits of a number each."""
+    counts = []
+    for i, letters in enumerate(_LETTERS):
+        rest = reduce(lambda text, letter: F.replace(text, F.lit(letter), F.lit("")), letters, line)
+        counts.append(F.shiftleft(((F.octet_length(line) - F.octet_length(rest)) % 8).cast("long"), 3 * i))
+    return reduce(lambda a, b: a + b, counts)
+
+
+def counts_allow(a: Column, b: Column, edits: int) -> Column:
+    """Whether two lines can be within ``edits`` edits: each changes two of the counts by one at most."""
+    def apart(i: int) -> Column:
+        change = (F.shiftright(a, 3 * i) - F.shiftright(b, 3 * i)).bitwiseAND(F.lit(7))
+        return F.least(change, 8 - change)
+
+    return reduce(lambda x, y: x + y, [apart(i) for i in range(len(_LETTERS))]) <= 2 * edits
+
+
 def within_edits(a: Column, b: Column, edits: int) -> Column:
     """Whether two strings are at most ``edits`` insertions, deletions and replacements apart.
 
@@ -143,10 +165,12 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, near_length: int = 30
     firsts = stored(firsts.select("first.*", "size"), "first-lines")
 
     distinct = _lines_at(keyed, _by_document(firsts.where(F.col("size") >= near_length), "lines-by-document"))
+    distinct = distinct.withColumn("counts", letter_counts(F.col("line")))
     place = F.struct(*_PLACE)
-    index = distinct.select(place.alias("a"), F.explode(segment_keys(F.col("line"), edits)).alias("key"))
-    probes = distinct.select(place.alias("b"), F.explode(probe_keys(F.col("line"), edits)).alias("probe"))
-    pairs = stored(index.join(probes, F.col("key") == F.col("probe")).where("a <> b")
+    index = distinct.select(place.alias("a"), F.col("counts").alias("counts_a"), F.explode(segment_keys(F.col("line"), edits)).alias("key"))
+    probes = distinct.select(place.alias("b"), F.col("counts").alias("counts_b"), F.explode(probe_keys(F.col("line"), edits)).alias("probe"))
+    possible = (F.col("a") != F.col("b")) & counts_allow(F.col("counts_a"), F.col("counts_b"), edits)
+    pairs = stored(index.join(probes, (F.col("key") == F.col("probe")) & possible)
                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     compared = pairs.select("a.*").union(pairs.select("b.*"))
     texts = stored(_lines_at(keyed, _by_document(compared, "compared-lines")).select(place.alias("at"), "line"),
