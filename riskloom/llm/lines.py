@@ -165,10 +165,12 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, near_length: int = 30
     firsts = stored(firsts.select("first.*", "size"), "first-lines")
 
     distinct = _lines_at(keyed, _by_document(firsts.where(F.col("size") >= near_length), "lines-by-document"))
-    distinct = distinct.withColumn("counts", letter_counts(F.col("line")))
-    place = F.struct(*_PLACE)
-    index = distinct.select(place.alias("a"), F.col("counts").alias("counts_a"), F.explode(segment_keys(F.col("line"), edits)).alias("key"))
-    probes = distinct.select(place.alias("b"), F.col("counts").alias("counts_b"), F.explode(probe_keys(F.col("line"), edits)).alias("probe"))
+    place, line = F.struct(*_PLACE), F.col("line")
+    keyed_lines = stored(distinct.select(place.alias("place"), letter_counts(line).alias("counts"),
+                                         segment_keys(line, edits).alias("keys"), probe_keys(line, edits).alias("probes")),
+                         "line-keys")
+    index = keyed_lines.select(F.col("place").alias("a"), F.col("counts").alias("counts_a"), F.explode("keys").alias("key"))
+    probes = keyed_lines.select(F.col("place").alias("b"), F.col("counts").alias("counts_b"), F.explode("probes").alias("probe"))
     possible = (F.col("a") != F.col("b")) & counts_allow(F.col("counts_a"), F.col("counts_b"), edits)
     pairs = stored(index.join(probes, (F.col("key") == F.col("probe")) & possible)
                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
