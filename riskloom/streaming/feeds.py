@@ -3,10 +3,12 @@
 The feeds arrive as streams of row versions: re-deliveries, corrections and
 late rows.  Each micro-batch is merged into a keyed table of current versions
 (latest ``ingested_at`` / ``updated_at`` wins), and only the aggregates whose
-groups the batch touched are recomputed and upserted.  Progress lives in the
-Structured Streaming checkpoint, and every batch's effect is an idempotent
-merge, so a restart after a stop replays at most the last batch with the same
-result: nothing lost, nothing counted twice.
+groups the batch changed are recomputed and upserted: those of its rows and those
+of the versions they replace, as a correction may move a row to another group.  A
+group that lost all its rows keeps a row with count 0, which readers leave out.
+Progress lives in the Structured Streaming checkpoint, and every batch's effect is
+an idempotent merge, so a restart after a stop replays at most the last batch with
+the same result: nothing lost, nothing counted twice.
 """
 
 from __future__ import annotations
@@ -17,13 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import AUTHORITIES, INCIDENT_TABLE, READING_TABLES, REGION
-from riskloom.functions.parse import month_start
+from riskloom.functions.parse import month_start, parse_number, parse_timestamp
 from riskloom.operators.anomalies import flag_anomalies
-from riskloom.operators.cleaning import clean_incidents, typed_readings
+from riskloom.operators.cleaning import clean_incidents, clean_readings
+from riskloom.operators.joins import bounded_broadcast
 from riskloom.operators.scope import extract_yearly
 from riskloom.operators.stats import entity_stats_from_wide, monthly_wide
-from riskloom.sources.feeds import INCIDENT_SCHEMA, READING_SCHEMA
-from riskloom.streaming.tables import KeyedTable, latest_per_key
+from riskloom.session import checkpoint_dir
+from riskloom.sources.feeds import INCIDENT_SCHEMA, READING_COLUMNS, READING_SCHEMA
+from riskloom.streaming.tables import KeyedTable, is_folder, latest_per_key, same_key
 
 READING_KEY = ["variable", "station_code", "sensor_code", "ts"]
 READING_ORDER = ["ingested_at", "value"]
@@ -38,28 +42,30 @@ def clean_batch(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid, quarantined) rows of a batch of raw reading rows tagged by variable.
 
     In-scope rows are typed as in cleaning; region rows whose time or value does
-    not parse are set aside with the reason instead of being dropped silently.
+    not parse are set aside as they came, with the reason, instead of being dropped silently.
     """
-    region = raw.filter(F.col("region") == REGION)
-    typed = typed_readings(region)
-    bad = F.col("ts").isNull() | F.col("value").isNull()
-    reason = F.when(F.col("ts").isNull(), F.lit("unparsable time")).otherwise(F.lit("unparsable value"))
-    quarantined = typed.filter(bad).withColumn("reason", reason)
-    valid = (typed_readings(extract_yearly(raw)).filter(~bad).withColumn("month", _month_key()))
-    return valid, quarantined
+    reason = (F.when(parse_timestamp("observed_at").isNull(), F.lit("unparsable time"))
+              .when(parse_number("value").isNull(), F.lit("unparsable value")))
+    arrived = F.coalesce(_month_key("ingested_at"), F.lit(0)).alias("arrived")
+    quarantined = (raw.filter(F.col("region") == REGION).select(*READING_COLUMNS, reason.alias("reason"), arrived)
+                   .filter(F.col("reason").isNotNull()))
+    return clean_readings(extract_yearly(raw)).withColumn("month", _month_key()), quarantined
+
+
+def quarantine_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Rows set aside, each different one once, however often its batch is merged."""
+    return KeyedTable(spark, path, READING_COLUMNS, ["reason"], ["variable", "arrived"])
 
 
 def readings_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, READING_KEY, READING_ORDER, ["variable", "month"])
 
 
-def merge_readings(spark: SparkSession, raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Merge raw reading rows into the current-readings table; returns the valid rows of the batch."""
+def merge_readings(spark: SparkSession, raw: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Merge raw reading rows into the current-readings table."""
     valid, bad = clean_batch(raw)
-    bad.write.mode("append").parquet(quarantine_path)
-    batch = latest_per_key(valid, READING_KEY, READING_ORDER)
-    readings_table(spark, table_path).upsert(batch)
-    return batch
+    quarantine_table(spark, quarantine_path).upsert(bad)
+    readings_table(spark, table_path).upsert(latest_per_key(valid, READING_KEY, READING_ORDER))
 
 
 def reading_upsert(spark: SparkSession, data_dir: str, out_dir: str, batches: int = 1) -> DataFrame:
@@ -92,19 +98,17 @@ def incidents_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["report_id"], ["updated_at"], ["bucket"])
 
 
-def merge_incidents(spark: SparkSession, raw: DataFrame, table_path: str, buckets: int = 16) -> DataFrame:
-    """Merge incident versions by report_id (the latest updated_at wins); no authority filter."""
+def latest_incidents(raw: DataFrame, buckets: int = 16) -> DataFrame:
+    """The latest version of each report in a batch, cleaned; no authority filter."""
     clean = clean_incidents(raw).withColumn("bucket", F.pmod(F.xxhash64("report_id"), F.lit(buckets)).cast("int"))
-    batch = latest_per_key(clean, ["report_id"], ["updated_at"])
-    incidents_table(spark, table_path).upsert(batch)
-    return batch
+    return latest_per_key(clean, ["report_id"], ["updated_at"])
 
 
 def incident_upsert(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     from riskloom.sources.feeds import read_incidents
 
     table = os.path.join(out_dir, "current_incidents")
-    merge_incidents(spark, read_incidents(spark, data_dir), table)
+    incidents_table(spark, table).upsert(latest_incidents(read_incidents(spark, data_dir)))
     cols = ["report_id", "authority", "occurred", "entity", "incident_type", "families_affected", "homes_destroyed",
             "homes_damaged", "injured", "deaths", "severity", "lat", "lon", "updated_at"]
     return spark.read.parquet(table).select(*cols)
@@ -115,7 +119,7 @@ def incident_upsert(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
 def _file_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
     """A stream over the Parquet files of one feed in a folder (``name.parquet`` or ``name/`` parts)."""
     path = os.path.join(data_dir, f"{name}.parquet")
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
             .option("pathGlobFilter", f"{name}.parquet").parquet(data_dir))
@@ -136,51 +140,59 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _merge_stream_batch(spark: SparkSession, raw: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """Merge a micro-batch of readings; returns variable, month and entity of all groups it changes."""
+    valid, bad = clean_batch(raw)
+    quarantine_table(spark, os.path.join(out_dir, "quarantine")).upsert(bad)
+    checkpoint_dir(spark)
+    batch = latest_per_key(valid, READING_KEY, READING_ORDER).checkpoint()
+    table = readings_table(spark, os.path.join(out_dir, "current_readings"))
+    changed = table.changed_groups(batch, ["variable", "month", "entity"],
+                                   os.path.join(out_dir, "_changed_readings", str(batch_id)))
+    table.upsert(batch)
+    return changed
+
+
 def reading_stream_monthly(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Monthly entity statistics over current reading versions, maintained batch by batch."""
-    current = os.path.join(out_dir, "current_readings")
-    stats = KeyedTable(spark, os.path.join(out_dir, "monthly_stats"), ["variable", "period", "entity"],
-                       ["n"], ["variable"])
+    keys = ["variable", "period", "entity"]
+    current = readings_table(spark, os.path.join(out_dir, "current_readings"))
+    stats = KeyedTable(spark, os.path.join(out_dir, "monthly_stats"), keys, ["version"], ["variable"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_readings(spark, batch, current, os.path.join(out_dir, "quarantine"))
-        touched = (merged.filter(F.col("entity").isNotNull())
-                   .select("variable", "month", "entity").distinct())
-        cur = spark.read.parquet(current).join(F.broadcast(touched), ["variable", "month", "entity"], "left_semi")
-        fresh = entity_stats_from_wide(monthly_wide(cur))
-        if not fresh.isEmpty():
-            stats.replace(_replace_groups(stats, fresh, ["variable", "period", "entity"]))
+        changed = _merge_stream_batch(spark, batch, out_dir, batch_id).filter(F.col("entity").isNotNull())
+        rows = current.read()
+        if rows is None:
+            return
+        rows = rows.join(bounded_broadcast(changed), ["variable", "month", "entity"], "left_semi")
+        period = F.to_date(F.concat(F.col("month").cast("string"), F.lit("01")), "yyyyMMdd").alias("period")
+        fresh = (changed.select("variable", period, "entity")
+                 .join(entity_stats_from_wide(monthly_wide(rows)), keys, "left")
+                 .fillna(0, "n").withColumn("version", F.lit(batch_id).cast("bigint")))
+        stats.upsert(fresh)
 
     _run(_reading_stream(spark, data_dir), handle, os.path.join(out_dir, "_progress_monthly"))
-    return spark.read.parquet(stats.path).select("variable", "period", "entity", "mean", "std", "min", "max", "n")
-
-
-def _replace_groups(table: KeyedTable, fresh: DataFrame, keys) -> DataFrame:
-    """Current rows of the touched partitions with the fresh groups substituted."""
-    cur = table.current_of(table.touched(fresh))
-    if cur is None:
-        return fresh
-    kept = cur.select(*fresh.columns).join(fresh.select(*keys), keys, "left_anti")
-    return kept.unionByName(fresh)
+    return (spark.read.parquet(stats.path).filter(F.col("n") > 0)
+            .select(*keys, "mean", "std", "min", "max", "n"))
 
 
 def stream_anomaly_flags(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Anomaly flags of current readings, recomputed for every entity a batch touches."""
-    current = os.path.join(out_dir, "current_readings")
-    flags = KeyedTable(spark, os.path.join(out_dir, "flags"), READING_KEY, ["ingested_at"], ["variable", "bucket"])
+    """Anomaly flags of current readings, recomputed for every entity a batch changes.
+
+    The table is partitioned by station, which a correction never changes, so each reading has one place.
+    """
+    current = readings_table(spark, os.path.join(out_dir, "current_readings"))
+    flags = KeyedTable(spark, os.path.join(out_dir, "flags"), READING_KEY, ["version"], ["variable", "bucket"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_readings(spark, batch, current, os.path.join(out_dir, "quarantine"))
-        ents = merged.select("variable", "entity").distinct()
-        cur = spark.read.parquet(current)
-        nulls = ents.filter(F.col("entity").isNull()).select("variable").distinct()
-        scope = (cur.join(F.broadcast(ents.filter(F.col("entity").isNotNull())), ["variable", "entity"], "left_semi")
-                 .unionByName(cur.filter(F.col("entity").isNull()).join(F.broadcast(nulls), "variable",
-                                                                          "left_semi")))
-        fresh = flag_anomalies(scope).select(*READING_KEY, "value", "entity", "z", "is_anomaly", "ingested_at",
-                                             F.pmod(F.xxhash64("entity"), F.lit(64)).cast("int").alias("bucket"))
-        if not fresh.isEmpty():
-            flags.replace(_replace_groups(flags, fresh, READING_KEY))
+        changed = _merge_stream_batch(spark, batch, out_dir, batch_id).select("variable", "entity").distinct()
+        rows = current.read()
+        if rows is None:
+            return
+        rows = rows.join(bounded_broadcast(changed), same_key(rows, changed, ["variable", "entity"]), "left_semi")
+        flags.upsert(flag_anomalies(rows).select(
+            *READING_KEY, "value", "entity", "z", "is_anomaly", F.lit(batch_id).cast("bigint").alias("version"),
+            F.pmod(F.xxhash64("station_code"), F.lit(64)).cast("int").alias("bucket")))
 
     _run(_reading_stream(spark, data_dir), handle, os.path.join(out_dir, "_progress_flags"))
     return spark.read.parquet(flags.path).select(*READING_KEY, "value", "entity", "z", "is_anomaly")
@@ -189,37 +201,28 @@ def stream_anomaly_flags(spark: SparkSession, data_dir: str, out_dir: str) -> Da
 def incident_stream_counts(spark: SparkSession, data_dir: str, out_dir: str,
                            authorities=AUTHORITIES) -> DataFrame:
     """Monthly incident counts per entity over the current version of each report."""
-    current = os.path.join(out_dir, "current_incidents")
-    counts = KeyedTable(spark, os.path.join(out_dir, "incident_counts"), ["entity", "period"], ["n_incidents"],
-                        ["bucket"])
-
-    def in_scope(df: DataFrame) -> DataFrame:
-        return df.filter(F.col("authority").isin(*authorities) & F.col("entity").isNotNull()
-                         & F.col("occurred").isNotNull())
+    keys = ["entity", "period"]
+    current = incidents_table(spark, os.path.join(out_dir, "current_incidents"))
+    counts = KeyedTable(spark, os.path.join(out_dir, "incident_counts"), keys, ["version"], ["bucket"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = incidents_table(spark, current).read()
-        ids = batch.select("report_id").distinct()
-        old_ents = (before.join(ids, "report_id", "left_semi").select("entity")
-                    if before is not None else spark.createDataFrame([], "entity string"))
-        merged = merge_incidents(spark, batch, current)
-        ents = old_ents.unionByName(merged.select("entity")).filter(F.col("entity").isNotNull()).distinct()
-        cur = in_scope(spark.read.parquet(current)).join(F.broadcast(ents), "entity", "left_semi")
-        fresh = (cur.groupBy("entity", month_start("occurred").alias("period"))
-                 .agg(F.count(F.lit(1)).alias("n_incidents")))
-        bucket = F.pmod(F.xxhash64("entity"), F.lit(16)).cast("int")
-        # Entities that lost all their incidents keep a zero row so their partition is rewritten.
-        zero = ents.join(fresh.select("entity").distinct(), "entity", "left_anti").select(
-            "entity", F.lit(None).cast("date").alias("period"), F.lit(0).cast("bigint").alias("n_incidents"))
-        fresh = fresh.unionByName(zero).withColumn("bucket", bucket)
-        table_rows = counts.current_of(counts.touched(fresh))
-        if table_rows is None:
-            counts.replace(fresh)
-        else:
-            kept = table_rows.select(*fresh.columns).join(ents, "entity", "left_anti")
-            counts.replace(kept.unionByName(fresh))
+        checkpoint_dir(spark)
+        latest = latest_incidents(batch).checkpoint()
+        changed = current.changed_groups(latest, ["entity", "occurred"],
+                                         os.path.join(out_dir, "_changed_incidents", str(batch_id)))
+        current.upsert(latest)
+        rows = current.read()
+        if rows is None:
+            return
+        changed = changed.select("entity", month_start("occurred").alias("period")).dropna().distinct()
+        found = (rows.filter(F.col("authority").isin(*authorities))
+                 .select("entity", month_start("occurred").alias("period"))
+                 .join(bounded_broadcast(changed), keys, "left_semi")
+                 .groupBy(*keys).agg(F.count(F.lit(1)).alias("n_incidents")))
+        counts.upsert(changed.join(found, keys, "left").fillna(0, "n_incidents").withColumns({
+            "version": F.lit(batch_id).cast("bigint"),
+            "bucket": F.pmod(F.xxhash64("entity"), F.lit(16)).cast("int")}))
 
     stream = _file_stream(spark, data_dir, INCIDENT_TABLE, INCIDENT_SCHEMA)
     _run(stream, handle, os.path.join(out_dir, "_progress_incidents"))
-    return (spark.read.parquet(counts.path).filter(F.col("n_incidents") >= 1)
-            .select("entity", "period", "n_incidents"))
+    return spark.read.parquet(counts.path).filter(F.col("n_incidents") >= 1).select(*keys, "n_incidents")

@@ -11,7 +11,9 @@ same table (idempotent and order-independent).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.session import checkpoint_dir
@@ -27,6 +29,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return any(st.isDirectory() and "=" in st.getPath().getName() for st in fs.listStatus(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever store it lies."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def same_key(a: DataFrame, b: DataFrame, keys) -> Column:
+    """Join condition: all ``keys`` are equal, nulls included."""
+    return reduce(lambda x, y: x & y, [a[k].eqNullSafe(b[k]) for k in keys])
+
+
 def latest_per_key(rows: DataFrame, keys, order) -> DataFrame:
     """One row per key: the greatest by the ``order`` columns (compared in sequence).
 
@@ -62,15 +76,21 @@ class KeyedTable:
     def replace(self, merged: DataFrame) -> None:
         """Write ``merged`` over exactly the partitions it holds."""
         checkpoint_dir(self.spark)
-        frozen = merged.checkpoint()
-        conf = self.spark.conf
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = conf.get(key, "STATIC")
-        conf.set(key, "DYNAMIC")
-        try:
-            frozen.write.mode("overwrite").partitionBy(*self.partitions).parquet(self.path)
-        finally:
-            conf.set(key, before)
+        (merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*self.partitions).parquet(self.path))
+
+    def changed_groups(self, rows: DataFrame, groups, note: str) -> DataFrame:
+        """Values of the ``groups`` columns in ``rows`` and in the versions that they may replace.
+
+        Call it before ``upsert``.  The groups are appended to the folder ``note``, one for each batch:
+        if a batch is repeated after its merge, the replaced versions are gone but their groups are not.
+        """
+        found = rows.select(*groups)
+        cur = self.current_of(self.touched(rows))
+        if cur is not None:
+            found = cur.join(rows, same_key(cur, rows, self.keys), "left_semi").select(*groups).unionByName(found)
+        found.distinct().write.mode("append").parquet(note)
+        return self.spark.read.schema(found.schema).parquet(note).distinct()
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge ``rows`` by key, keeping the greatest version of each key."""
