@@ -103,3 +103,9 @@ def rank_models(evaluated: DataFrame, order=("rf", "gbt", "lr")) -> DataFrame:
     pri = F.array_position(F.array(*[F.lit(m) for m in order]), F.col("model"))
     w = Window.orderBy(F.desc("f1"), pri)
     return evaluated.withColumn("best", F.row_number().over(w) == 1)
+
+
+def leaderboard(evaluated: DataFrame, posterior: DataFrame) -> DataFrame:
+    """Test metrics of the classifiers, exactly one marked as best, and of the fused risk as 'bayes'."""
+    fused = posterior.select(F.lit("bayes").alias("model"), "f1", "ap", "auc", F.lit(False).alias("best"))
+    return rank_models(evaluated).select("model", "f1", "ap", "auc", "best").unionByName(fused)

@@ -265,8 +265,7 @@ def early_warning(spark: SparkSession, data_dir: str, out_dir: str | None = None
     test_post = probs.filter(F.col("part") == "test").select("label", risk.posterior("p").alias("score"))
     curve_post = metrics.f1_curve(test_post)
     post_eval = metrics.evaluate_at_threshold(test_post, metrics.best_threshold(curve_post))
-    board = ev.select("model", "f1", "ap", "auc", "best").unionByName(
-        post_eval.select(F.lit("bayes").alias("model"), "f1", "ap", "auc", F.lit(False).alias("best")))
+    board = models.leaderboard(ev, post_eval)
     board.write.mode("overwrite").parquet(os.path.join(out, "leaderboard"))
     histogram(test_post, "score", "label", 40).write.mode("overwrite").parquet(os.path.join(out, "posterior_hist"))
     # Markov chain on train probabilities (validation rows included, synthetic rows not).
@@ -279,9 +278,3 @@ def early_warning(spark: SparkSession, data_dir: str, out_dir: str | None = None
     dash.orderBy("rank").write.mode("overwrite").parquet(os.path.join(out, "dashboard"))
     risk.alert_summary(dash).write.mode("overwrite").parquet(os.path.join(out, "alert_levels"))
     return spark.read.parquet(os.path.join(out, "dashboard")).drop("rank")
-
-
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = work_dir(spark, "early_warning")
-    early_warning(spark, data_dir, out)
-    return spark.read.parquet(os.path.join(out, "leaderboard"))

@@ -65,3 +65,11 @@ def test_standardizer_uses_population_std(spark):
     df = spark.createDataFrame([([1.0, 5.0],), ([3.0, 5.0],)], "features array<double>")
     means, stds = resampling.fit_standardizer(df, "features")
     assert means == [2.0, 5.0] and stds == [1.0, 1.0]
+
+
+def test_leaderboard_marks_one_classifier_and_never_the_fused_risk(spark):
+    tied = spark.createDataFrame([("lr", 0.5, 0.1, 0.2), ("gbt", 0.5, 0.3, 0.4), ("rf", 0.4, 0.5, 0.6)],
+                                 "model string, f1 double, ap double, auc double")
+    fused = spark.createDataFrame([(0.9, 0.8, 0.7)], "f1 double, ap double, auc double")
+    board = {r.model: (r.f1, r.best) for r in models.leaderboard(tied, fused).collect()}
+    assert board == {"rf": (0.4, False), "gbt": (0.5, True), "lr": (0.5, False), "bayes": (0.9, False)}
