@@ -24,18 +24,16 @@ def _keys(line: Column, places: list[tuple[int, int, int]], edits: int) -> Colum
     """A key for each (less, number, move): the substring of ``line`` where a line that is ``less``
     characters shorter has its segment of that number, moved by ``move`` characters.
 
-    Segments are equally long but for the last ones, which take the remainder.  The places are data
-    for one short expression, as an expression for each would be too long to be compiled well.
+    Segments are equally long, give or take a character.  The places are data for one short
+    expression, as an expression for each would be too long to be compiled well.
     """
     parts = edits + 1
 
     def key(line_size: Column, place: Column) -> Column:
         size, number = line_size - place["less"], place["number"]
-        longer = size % parts
-        short = ((size - longer) / parts).cast("int")
-        at = number * short + F.greatest(F.lit(0), number - parts + longer) + 1 + place["move"]
-        length = short + (longer >= parts - number).cast("int")
-        return F.when(at > 0, F.xxhash64(size, number, F.substring(line, at, length)))
+        start, end = (number * size / parts).cast("int"), ((number + 1) * size / parts).cast("int")
+        at = start + place["move"] + 1
+        return F.when(at > 0, F.xxhash64(size, number, F.substring(line, at, end - start)))
 
     listed = F.array(*[F.struct(F.lit(less).alias("less"), F.lit(number).alias("number"), F.lit(move).alias("move"))
                        for less, number, move in places])
