@@ -59,6 +59,8 @@ CASES = [
     (incremental.reading_upsert, incremental_sql.READING_UPSERT_SQL),
     (incremental.incident_upsert, incremental_sql.INCIDENT_UPSERT_SQL),
     (incremental.incident_stream_counts, incremental_sql.INCIDENT_STREAM_COUNTS_SQL),
+    (incremental.reading_stream_monthly, incremental_sql.READING_STREAM_MONTHLY_SQL),
+    (incremental.stream_anomaly_flags, incremental_sql.STREAM_ANOMALY_FLAGS_SQL),
 ]
 
 
