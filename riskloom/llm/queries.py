@@ -71,7 +71,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; the labels of fold 0 of 5 teach nothing."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     labels = _table(spark, data_dir, "labels").where(_fold(5) != 0).select("doc_id", F.col("toxic").alias("label"))
     scores = toxicity.score_toxicity(docs, docs, labels)
     return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",

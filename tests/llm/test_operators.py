@@ -177,6 +177,24 @@ def test_classifiers_on_held_out_texts(labelled, table):
     assert quality.score_quality(odd, learn, labels).count() == toxicity.score_toxicity(odd, labelled, labels).count() == 5
 
 
+def test_toxic_texts_of_a_less_frequent_language_are_found(spark):
+    rng = random.Random(9)
+    # Made up: ordinary words of both languages, and two words of each that stand for insults.
+    kinds = {"en": (1200, [f"river{i}" for i in range(60)], ["vile", "scum"]),
+             "es": (30, [f"llanura{i}" for i in range(60)], ["canalla", "gentuza"])}
+    rows = []
+    for lang, (count, words, marks) in kinds.items():
+        for i in range(count):
+            text = [rng.choice(words) for _ in range(30)]
+            if i % 3 == 0:
+                text[rng.randrange(15)], text[rng.randrange(15, 30)] = marks
+            rows.append((len(rows), " ".join(text), lang, int(i % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    labels = docs.where("doc_id % 5 <> 0").select("doc_id", F.col("toxic").alias("label"))
+    found = _by_id(toxicity.score_toxicity(docs, docs, labels))
+    assert [i for i, _, _, toxic in rows if (found[i]["score"] >= 0.5) != bool(toxic)] == []
+
+
 def test_empty_tables(table):
     docs = table([])
     assert simhash.near_duplicates(docs).isEmpty() and substrings.remove_repeats(docs).isEmpty()
