@@ -96,7 +96,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
         T.StructField("item_ids", T.ArrayType(T.StringType()))])
     parts = None
     for block in range(blocks):
-        of_block = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
+        of_block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         shared = spark.sparkContext.broadcast(
             (_passages(of_block["text"].to_pylist(), window), of_block["item_id"].to_pylist()))
 

@@ -47,6 +47,17 @@ def test_every_shared_window_is_found(table):
         assert (found[doc_id]["hit_words"], found[doc_id]["item_ids"]) == (sorted(hit), sorted(names))
 
 
+def test_items_with_equal_texts_are_spread_over_blocks(table, monkeypatch):
+    sizes, passages = [], decontamination._passages
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 1000)
+    monkeypatch.setattr(decontamination, "_passages", lambda items, window: sizes.append(len(items)) or passages(items, window))
+    items = table([(i, "w1 w2 w3 w4 w5") for i in range(200)], "item_id long, text string")
+    found = _by_id(decontamination.find_passages(table([(1, "w0 w1 w2 w3 w4 w5"), (2, "w1 w2")]), items))
+    assert sum(sizes) == 200 and max(sizes) < 120
+    assert found[1]["item_ids"] == sorted(str(i) for i in range(200)) and found[1]["hit_words"] == [1, 2, 3, 4, 5]
+    assert found[2]["item_ids"] == []
+
+
 def test_fingerprint_groups_match_all_pairs(table):
     base = _texts(3, 30, words=200)
     docs = [(i, t) for i, t in enumerate(base + base[:9] + [t + " w0" for t in base])] + [(900, None), (901, "")]
