@@ -21,14 +21,9 @@ from riskloom.operators.stats import monthly_wide, region_stats_from_wide
 FILLED_STATS = ("mean", "std", "min", "max")
 
 
-def reading_periods(clean: DataFrame) -> DataFrame:
-    """Distinct first-of-month dates of the readings."""
-    return clean.select(month_start("ts").alias("period")).distinct()
-
-
-def panel_entities(clean: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Distinct non-null entities of readings and incidents."""
-    return (clean.select("entity").union(incidents.select("entity"))
+def panel_entities(wide: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Distinct non-null entities of monthly statistics and incidents."""
+    return (wide.select("entity").union(incidents.select("entity"))
             .filter(F.col("entity").isNotNull()).distinct())
 
 
@@ -58,9 +53,12 @@ def entity_period_grid(entities: DataFrame, periods: DataFrame) -> DataFrame:
     return entities.select("entity", cal).join(F.broadcast(periods), "period").select("entity", "period")
 
 
-def dense_panel(clean: DataFrame, incidents: DataFrame) -> DataFrame:
-    """(entity, period) for every entity and reading month, with incident count and 0/1 label."""
-    grid = entity_period_grid(panel_entities(clean, incidents), reading_periods(clean))
+def dense_panel(wide: DataFrame, incidents: DataFrame) -> DataFrame:
+    """(entity, period) for every entity and reading month, with incident count and 0/1 label.
+
+    ``wide`` has the monthly statistics: all entities and months with a clean reading.
+    """
+    grid = entity_period_grid(panel_entities(wide, incidents), wide.select("period").distinct())
     counts = incident_counts(incidents)
     n = F.coalesce(F.col("n_incidents"), F.lit(0)).cast("bigint")
     return (grid.join(counts, ["entity", "period"], "left")
@@ -99,7 +97,7 @@ def panel_base(clean: DataFrame, incidents: DataFrame, variables=VARIABLES) -> D
     """Dense panel with incident label and monthly conditions, regional fallback per statistic."""
     wide = monthly_wide(clean, variables)
     region = region_stats_from_wide(wide, variables)
-    return panel_base_from(dense_panel(clean, incidents), wide, region, variables)
+    return panel_base_from(dense_panel(wide, incidents), wide, region, variables)
 
 
 def fallback_join(panel: DataFrame, entity_stats: DataFrame, region_stats: DataFrame,

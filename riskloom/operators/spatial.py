@@ -24,22 +24,30 @@ TIERS = ("direct", "nearby", "regional")
 
 
 def reading_entities(readings: DataFrame) -> DataFrame:
-    """Distinct non-null entities with at least one clean reading."""
+    """Distinct non-null entities of clean readings, or of a table derived from them."""
     return readings.filter(F.col("entity").isNotNull()).select("entity").distinct()
 
 
-def station_centroids(readings: DataFrame) -> DataFrame:
+def station_positions(readings: DataFrame) -> DataFrame:
+    """Coordinate sums per (variable, entity, station_code) with an entity, over the ``n_located`` complete ones.
+
+    One row per station: whatever is asked about places afterwards needs no second look at the readings.
+    """
+    located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    return readings.filter(F.col("entity").isNotNull()).groupBy("variable", "entity", "station_code").agg(
+        F.count_if(located).alias("n_located"), F.sum(F.when(located, F.col("lat"))).alias("lat_sum"),
+        F.sum(F.when(located, F.col("lon"))).alias("lon_sum"))
+
+
+def station_centroids(stations: DataFrame) -> DataFrame:
     """Per measured entity: the plain mean over variables of its mean station coordinates,
     the number of variables with coordinates and of distinct stations.
 
-    One pass: (variable, entity, station) sums first, so each step after it works
-    on station-level rows.
+    ``stations`` are the rows of :func:`station_positions`.
     """
-    located = readings.filter(F.col("entity").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    by_station = located.groupBy("variable", "entity", "station_code").agg(
-        F.sum("lat").alias("slat"), F.sum("lon").alias("slon"), F.count(F.lit(1)).alias("k"))
+    by_station = stations.filter(F.col("n_located") > 0)
     by_var = by_station.groupBy("variable", "entity").agg(
-        (F.sum("slat") / F.sum("k")).alias("vlat"), (F.sum("slon") / F.sum("k")).alias("vlon"))
+        (F.sum("lat_sum") / F.sum("n_located")).alias("vlat"), (F.sum("lon_sum") / F.sum("n_located")).alias("vlon"))
     stations = by_station.groupBy("entity").agg(F.count_distinct("station_code").alias("n_stations"))
     pos = by_var.groupBy("entity").agg(F.avg("vlat").alias("lat"), F.avg("vlon").alias("lon"),
                                        F.count(F.lit(1)).cast("int").alias("n_variables"))
@@ -64,11 +72,11 @@ def pair_distances(places: DataFrame, targets: DataFrame, radius_km: float = NEA
             .filter(F.col("distance_km") < radius_km))
 
 
-def station_map(incidents: DataFrame, readings: DataFrame, radius_km: float = NEARBY_RADIUS_KM,
+def station_map(incidents: DataFrame, stations: DataFrame, radius_km: float = NEARBY_RADIUS_KM,
                 centroids: DataFrame | None = None) -> DataFrame:
     """One row per incident entity: tier, source entity and distance in km (0.1 km)."""
-    measured = reading_entities(readings)
-    cents = centroids if centroids is not None else station_centroids(readings)
+    measured = reading_entities(stations)
+    cents = centroids if centroids is not None else station_centroids(stations)
     ents = incidents.filter(F.col("entity").isNotNull()).select("entity").distinct()
     pairs = pair_distances(incident_places(incidents, measured), cents, radius_km)
     nearest = (pairs.groupBy("entity")
@@ -128,10 +136,10 @@ def uncovered_entities(incidents: DataFrame, readings: DataFrame) -> DataFrame:
     return inc.join(reading_entities(readings), "entity", "left_anti")
 
 
-def key_universe(incidents: DataFrame, readings: DataFrame) -> DataFrame:
+def key_universe(incidents: DataFrame, wide: DataFrame) -> DataFrame:
     """All non-null entities, where each appears, and its number of reading months."""
-    months = (readings.filter(F.col("entity").isNotNull())
-              .groupBy("entity").agg(F.count_distinct(F.trunc(F.to_date("ts"), "month")).alias("n_periods")))
+    months = (wide.filter(F.col("entity").isNotNull())
+              .groupBy("entity").agg(F.count_distinct("period").alias("n_periods")))
     inc = incidents.filter(F.col("entity").isNotNull()).select("entity").distinct().withColumn("_i", F.lit(True))
     j = months.join(inc, "entity", "full")
     return j.select("entity", F.col("n_periods").isNotNull().alias("in_readings"),

@@ -12,7 +12,7 @@ this step works on entity-months instead of readings:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import VARIABLES
@@ -21,6 +21,25 @@ from riskloom.functions.parse import month_start
 STAT_NAMES = ("mean", "std", "min", "max", "n")
 
 
+def merge_moments(parts: DataFrame, keys) -> DataFrame:
+    """Per ``keys``: n, mean, m2, min and max of the rows that the ``parts`` (n, total, mean, m2, min, max) summarise.
+
+    The mean comes first and m2 = sum(m2_i + n_i (mean_i - mean)^2) after it, so that no
+    large squares cancel; both are plain aggregates with a partial step.
+    """
+    means = parts.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+        (F.sum("total") / F.sum("n")).alias("_mu"))
+    joined = parts.join(means, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return joined.groupBy(*keys).agg(
+        F.sum("n").alias("n"), F.first("_mu").alias("mean"),
+        F.sum(F.col("m2") + F.col("n") * F.pow(F.col("mean") - F.col("_mu"), 2)).alias("m2"),
+        F.min("min").alias("min"), F.max("max").alias("max"))
+
+
+def _sample_std(n: str = "n", m2: str = "m2"):
+    return F.when(F.col(n) > 1, F.sqrt(F.greatest(F.col(m2), F.lit(0.0)) / (F.col(n) - 1)))
+
+
 def monthly_wide(clean: DataFrame, variables=VARIABLES) -> DataFrame:
     """(entity, period) rows, null entity included, with ``v_mean, v_std, v_min,
     v_max, v_n, v_m2`` for each variable ``v`` (``v_n`` is 0 without readings)."""
@@ -53,21 +72,11 @@ def entity_stats_from_wide(wide: DataFrame, variables=VARIABLES) -> DataFrame:
 def region_stats_from_wide(wide: DataFrame, variables=VARIABLES) -> DataFrame:
     """(variable, period) statistics over all readings, null entities included.
 
-    Pooled over raw rows: the mean weighs each entity by its row count.  The
-    sample std merges per-group moments: M2 = sum(m2_i + n_i (mean_i - mean)^2).
+    Pooled over raw rows: the mean weighs each entity by its row count.
     """
-    g = _long(wide, variables, with_m2=True)
-    w = Window.partitionBy("variable", "period")
-    total = F.sum("n").over(w)
-    g = g.withColumn("_mu", F.sum(F.col("n") * F.col("mean")).over(w) / total)
-    out = g.groupBy("variable", "period").agg(
-        F.sum("n").alias("n"),
-        F.first("_mu").alias("mean"),
-        F.sum(F.col("m2") + F.col("n") * F.pow(F.col("mean") - F.col("_mu"), 2)).alias("_M2"),
-        F.min("min").alias("min"), F.max("max").alias("max"),
-    )
-    std = F.when(F.col("n") > 1, F.sqrt(F.greatest(F.col("_M2"), F.lit(0.0)) / (F.col("n") - 1)))
-    return out.select("variable", "period", "mean", std.alias("std"), "min", "max", "n")
+    groups = _long(wide, variables, with_m2=True).withColumn("total", F.col("n") * F.col("mean"))
+    merged = merge_moments(groups, ["variable", "period"])
+    return merged.select("variable", "period", "mean", _sample_std().alias("std"), "min", "max", "n")
 
 
 def monthly_entity_stats(clean: DataFrame, variables=VARIABLES) -> DataFrame:

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.config import VARIABLES
-from riskloom.operators import enrichment, profiling, spatial
+from riskloom.operators import enrichment, profiling, sensors, spatial
+from riskloom.operators.cleaning import clean_incidents
 from riskloom.plans.inputs import Feeds
 
 
@@ -17,18 +18,18 @@ def _f(spark, data_dir) -> Feeds:
 
 
 def station_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spatial.station_centroids(_f(spark, data_dir).readings)
+    return spatial.station_centroids(_f(spark, data_dir).stations)
 
 
 def pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _f(spark, data_dir)
-    places = spatial.incident_places(f.incidents, spatial.reading_entities(f.readings))
-    return spatial.pair_distances(places, spatial.station_centroids(f.readings))
+    places = spatial.incident_places(f.incidents, spatial.reading_entities(f.stations))
+    return spatial.pair_distances(places, spatial.station_centroids(f.stations))
 
 
 def station_map(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _f(spark, data_dir)
-    return spatial.station_map(f.incidents, f.readings)
+    return spatial.station_map(f.incidents, f.stations)
 
 
 def nearby_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,31 +38,31 @@ def nearby_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _f(spark, data_dir)
-    return spatial.station_coverage(f.incidents, f.readings)
+    return spatial.station_coverage(f.incidents, f.stations)
 
 
 def coverage_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _f(spark, data_dir)
-    return spatial.coverage_flags(f.incidents, f.readings)
+    return spatial.coverage_flags(f.incidents, f.stations)
 
 
 def covered_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _f(spark, data_dir)
-    return spatial.covered_entities(f.incidents, f.readings)
+    return spatial.covered_entities(f.incidents, f.stations)
 
 
 def uncovered_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _f(spark, data_dir)
-    return spatial.uncovered_entities(f.incidents, f.readings)
+    return spatial.uncovered_entities(f.incidents, f.stations)
 
 
 def key_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _f(spark, data_dir)
-    return spatial.key_universe(f.incidents, f.readings)
+    return spatial.key_universe(f.incidents, f.monthly_wide)
 
 
 def enriched_incidents(f: Feeds) -> DataFrame:
-    smap = spatial.station_map(f.incidents, f.readings)
+    smap = spatial.station_map(f.incidents, f.stations)
     return enrichment.enrich_incidents(f.incidents, smap, f.monthly_wide, f.region_stats, f.variables)
 
 
@@ -73,9 +74,27 @@ def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.match_coverage(enriched_incidents(_f(spark, data_dir)))
 
 
+def station_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stations to trust: a quality report per sensor over every delivered row."""
+    return sensors.station_health(_f(spark, data_dir).raw_readings)
+
+
+def antecedent_rain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rain of the seven days before each current incident report of the two authorities."""
+    f = _f(spark, data_dir)
+    return sensors.antecedent_rain(f.current_incidents, spatial.station_map(f.incidents, f.stations), f.current_readings)
+
+
+def point_in_time_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly figures per entity as known when the month closed, beside the final ones."""
+    f = _f(spark, data_dir)
+    return sensors.point_in_time_panel(f.dense_panel, sensors.conditions_as_known(f.readings, f.variables),
+                                       sensors.incidents_as_known(clean_incidents(f.raw_incidents)), f.variables)
+
+
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _f(spark, data_dir)
-    return profiling.category_counts(f.incidents, spatial.station_map(f.incidents, f.readings))
+    return profiling.category_counts(f.incidents, spatial.station_map(f.incidents, f.stations))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:

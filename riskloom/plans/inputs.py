@@ -9,17 +9,22 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.config import VARIABLES
+from riskloom.config import AUTHORITIES, VARIABLES
 from riskloom.operators.cleaning import clean_incidents, clean_readings
 from riskloom.operators.panel import dense_panel, panel_base_from, panel_features
 from riskloom.operators.scope import extract_incidents, extract_yearly
+from riskloom.operators.spatial import station_positions
 from riskloom.operators.stats import entity_stats_from_wide, monthly_wide, region_stats_from_wide
+from riskloom.session import checkpoint_dir
 from riskloom.sources.feeds import read_incidents, read_readings
+from riskloom.streaming.feeds import READING_KEY, READING_ORDER, latest_incidents
+from riskloom.streaming.tables import latest_per_key
 
 
 class Feeds:
-    """Lazily built DataFrames over one data folder; nothing runs until an action."""
+    """DataFrames over one data folder, built when first asked for."""
 
     def __init__(self, spark: SparkSession, data_dir: str, variables=VARIABLES):
         self.spark = spark
@@ -52,9 +57,27 @@ class Feeds:
         """Clean, in-scope incidents."""
         return clean_incidents(self.scoped_incidents)
 
+    @cached_property
+    def current_readings(self) -> DataFrame:
+        """The latest version of each clean reading."""
+        return latest_per_key(self.readings, READING_KEY, READING_ORDER)
+
+    @cached_property
+    def current_incidents(self) -> DataFrame:
+        """The latest version of each report, if it is in scope."""
+        return latest_incidents(self.raw_incidents).filter(F.col("authority").isin(*AUTHORITIES))
+
     @cached_property
     def monthly_wide(self) -> DataFrame:
-        return monthly_wide(self.readings, self.variables)
+        """Monthly statistics, stored once: panel, region figures and labels all derive from this small table."""
+        checkpoint_dir(self.spark)
+        return monthly_wide(self.readings, self.variables).checkpoint()
+
+    @cached_property
+    def stations(self) -> DataFrame:
+        """Station positions, stored once for all place questions of a job."""
+        checkpoint_dir(self.spark)
+        return station_positions(self.readings).checkpoint()
 
     @cached_property
     def entity_stats(self) -> DataFrame:
@@ -70,7 +93,7 @@ class Feeds:
 
     @cached_property
     def dense_panel(self) -> DataFrame:
-        return dense_panel(self.readings, self.incidents)
+        return dense_panel(self.monthly_wide, self.incidents)
 
     @cached_property
     def panel_features(self) -> DataFrame:

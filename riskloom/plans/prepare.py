@@ -9,9 +9,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.config import FIRST_YEAR, LAST_YEAR, VARIABLES
 from riskloom.operators import cleaning, panel
 from riskloom.operators.anomalies import anomaly_rate as _anomaly_rate
 from riskloom.operators.anomalies import flag_anomalies
+from riskloom.operators.scope import extract_yearly as extract
 from riskloom.operators.stats import entity_stats_from_wide, region_stats_from_wide
 from riskloom.plans.inputs import Feeds
 from riskloom.session import work_dir
@@ -30,6 +32,13 @@ def extract_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     return Feeds(spark, data_dir).scoped_readings
 
 
+def union_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly slices of the three reading feeds, appended by column name; each slice reads its own year only."""
+    slices = [extract(feed_io.read_readings(spark, data_dir, [variable]), first_year=year, last_year=year)
+              for variable in VARIABLES for year in range(FIRST_YEAR, LAST_YEAR + 1)]
+    return feed_io.union_slices(slices)
+
+
 def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw entity texts of all four feeds with their canonical key."""
     f = Feeds(spark, data_dir)
@@ -161,4 +170,4 @@ def label_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.calendar_features(panel.reading_periods(Feeds(spark, data_dir).readings))
+    return panel.calendar_features(Feeds(spark, data_dir).monthly_wide.select("period").distinct())

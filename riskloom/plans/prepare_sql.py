@@ -9,6 +9,9 @@ select variable, cast(year(_ts) as integer) as year, station_code, sensor_code,
        station_name, region, entity, lat, lon, ingested_at
 from scoped_readings""")
 
+#: Appending the slices of all years gives the scoped rows back, each as often as it was.
+UNION_SLICES_SQL = EXTRACT_YEARLY_SQL
+
 NORMALIZE_KEYS_SQL = with_base(f"""
 select raw, {key_sql('raw')} as key from (
   select entity as raw from raw_readings union select entity from incident_reports)""")

@@ -8,6 +8,7 @@ data and lets Parquet prune columns and push filters to the scan.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,15 +38,20 @@ CSV_NULL = "\\N"
 
 READING_COLUMNS = ["variable"] + [f.name for f in READING_SCHEMA.fields]
 OPTIONAL_READING_COLUMNS = ("lat", "lon", "station_code")
+OPTIONAL_INCIDENT_COLUMNS = ("families_affected", "homes_destroyed", "homes_damaged", "injured", "deaths", "lat", "lon",
+                             "notes")
 
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the declared columns in order; absent optional columns become typed NULLs."""
+def _conform(df: DataFrame, schema: T.StructType, optional) -> DataFrame:
+    """Select the declared columns in order; absent ``optional`` columns become typed NULLs, others are an error."""
     present = set(df.columns)
+    missing = [name for name in schema.fieldNames() if name not in present and name not in optional]
+    if missing:
+        raise ValueError(f"the feed lacks required columns: {', '.join(missing)}")
     return df.select(*[
         (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schema.fields
@@ -60,7 +66,7 @@ def read_reading_table(spark: SparkSession, path: str, variable: str, fmt: str =
                              timestampFormat=CSV_TIMESTAMP_FORMAT, nullValue=CSV_NULL)
     else:
         raw = spark.read.parquet(path)
-    return _conform(raw, READING_SCHEMA).select(F.lit(variable).alias("variable"), "*")
+    return _conform(raw, READING_SCHEMA, OPTIONAL_READING_COLUMNS).select(F.lit(variable).alias("variable"), "*")
 
 
 def read_readings(spark: SparkSession, data_dir: str, variables=None, fmt: str = "parquet") -> DataFrame:
@@ -81,6 +87,17 @@ def read_readings(spark: SparkSession, data_dir: str, variables=None, fmt: str =
     return out
 
 
+def union_slices(slices: list[DataFrame]) -> DataFrame:
+    """Append yearly slices of tagged reading rows (with ``variable`` and ``year``) by column name.
+
+    The columns of a slice may come in any order; an optional one that it lacks is null in its
+    rows.  Every row stays, repeated ones too, with its values as they are.
+    """
+    tags = [T.StructField("variable", T.StringType()), T.StructField("year", T.IntegerType())]
+    schema = T.StructType(tags + READING_SCHEMA.fields)
+    return reduce(DataFrame.unionByName, [_conform(s, schema, OPTIONAL_READING_COLUMNS) for s in slices])
+
+
 def read_incidents(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """The incident log with its declared schema (text fields, typed id and stamp)."""
     if fmt == "csv":
@@ -90,10 +107,12 @@ def read_incidents(spark: SparkSession, data_dir: str, fmt: str = "parquet") ->
                              nullValue=CSV_NULL)
     else:
         raw = spark.read.parquet(table_path(data_dir, INCIDENT_TABLE))
-    return _conform(raw, INCIDENT_SCHEMA)
+    return _conform(raw, INCIDENT_SCHEMA, OPTIONAL_INCIDENT_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has ended: a folder of a stopped write has no success marker."""
+    path = os.path.join(path, "_SUCCESS")
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -101,14 +120,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_extract(df: DataFrame, path: str, skip_empty: bool = True) -> bool:
-    """Write a headed CSV extract once: an existing extract is left untouched,
-    and an empty source writes nothing.  Returns True when a file was written."""
+    """Write a headed CSV extract once: a finished extract is left untouched, the rest of a
+    stopped write is replaced, and an empty source writes nothing.  Returns True when it wrote."""
     spark = df.sparkSession
-    if _exists(spark, path):
+    if _finished(spark, path):
         return False
     if skip_empty and df.isEmpty():
         return False
-    (df.write.mode("ignore").option("header", True).option("escape", '"')
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("nullValue", CSV_NULL).csv(path))
     return True

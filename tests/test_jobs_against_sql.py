@@ -6,11 +6,17 @@ import pytest
 
 from compare import assert_matches
 from riskloom.plans import explore, explore_sql, incremental, incremental_sql, modeling, modeling_sql, prepare, \
-    prepare_sql
+    prepare_sql, sensors_sql
 
 CASES = [
     (prepare.extract_incidents, prepare_sql.EXTRACT_INCIDENTS_SQL),
     (prepare.extract_yearly, prepare_sql.EXTRACT_YEARLY_SQL),
+    (prepare.union_slices, prepare_sql.UNION_SLICES_SQL),
+    (explore.station_health, sensors_sql.STATION_HEALTH_SQL),
+    (explore.antecedent_rain, sensors_sql.ANTECEDENT_RAIN_SQL),
+    (explore.point_in_time_panel, sensors_sql.POINT_IN_TIME_PANEL_SQL),
+    (explore.covered_entities, explore_sql.COVERED_ENTITIES_SQL),
+    (explore.uncovered_entities, explore_sql.UNCOVERED_ENTITIES_SQL),
     (prepare.normalize_keys, prepare_sql.NORMALIZE_KEYS_SQL),
     (prepare.normalize_types, prepare_sql.NORMALIZE_TYPES_SQL),
     (prepare.clean_readings, prepare_sql.CLEAN_READINGS_SQL),
