@@ -9,11 +9,13 @@ expressions, so scoring needs no join.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import KMEANS_K_MAX, KMEANS_REFIT_STARTS, KMEANS_STARTS, SEED
+from riskloom.operators.blocks import compare_blocks, matrix
+from riskloom.session import checkpoint_dir
 
 RARITY_EPS = 1e-8
 
@@ -53,61 +55,51 @@ def rarity(assigned: DataFrame) -> DataFrame:
     return assigned.withColumn("rarity", (F.col("distance") - F.lit(m)) / F.lit(s + RARITY_EPS))
 
 
-def _point_matrix(points: DataFrame, vector: str, label: str):
-    rows = points.select(vector, label).collect()
-    x = np.array([r[vector] for r in rows], dtype=float).reshape(len(rows), -1)
-    y = np.array([r[label] for r in rows], dtype=int)
-    return x, y
+def _silhouettes(points: DataFrame, reference: DataFrame, numbers: int) -> DataFrame:
+    """Silhouette of every point under each of several clusterings, as rows (which, s).
 
-
-def _silhouette_rows(points: DataFrame, vector: str, label: str, ref_x: np.ndarray, ref_y: np.ndarray,
-                     in_reference) -> DataFrame:
-    """Per point silhouette against a reference set held in a broadcast variable.
-
-    A point for which ``in_reference`` holds is one of the set and leaves itself out.
+    Both are stored tables with ``id``, vector ``x`` and ``labels``, one cluster number per clustering.
+    Distances are to the reference points; a pair of blocks returns only a distance sum and a
+    count per point, clustering and cluster.
     """
-    bc = points.sparkSession.sparkContext.broadcast((ref_x, ref_y))
-
-    def score(batches):
-        rx, ry = bc.value
-        labels = np.unique(ry)
-        for pdf in batches:
-            if pdf.empty:
-                yield pd.DataFrame({"s": []})
-                continue
-            x = np.stack(pdf[vector].to_numpy()).astype(float)
-            y = pdf[label].to_numpy().astype(int)
-            itself = pdf["in_reference"].to_numpy()
-            out = np.zeros(len(x))
-            for i in range(len(x)):
-                d = np.sqrt(((rx - x[i]) ** 2).sum(axis=1))
-                own = ry == y[i]
-                n_own = own.sum() - int(itself[i])
-                if n_own <= 0:
-                    continue
-                a = d[own].sum() / n_own
-                b = min((d[ry == k].mean() for k in labels if k != y[i] and (ry == k).any()), default=np.nan)
-                if np.isnan(b):
-                    continue
-                out[i] = (b - a) / max(a, b) if max(a, b) > 0 else 0.0
-            yield pd.DataFrame({"s": out})
-    return points.select(vector, label, in_reference.alias("in_reference")).mapInPandas(score, "s double")
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        own, others, x, y = left["id"].to_numpy(), right["id"].to_numpy(), matrix(left["x"]), matrix(right["x"])
+        labels = matrix(right["labels"])
+        sides = [np.unique(labels[:, w], return_inverse=True) for w in range(numbers)]
+        out = []
+        for i, row in zip(own, x):
+            d = np.sqrt(((y - row) ** 2).sum(axis=1))
+            counted = (others != i).astype(float)
+            for w, (names, side) in enumerate(sides):
+                out.append((np.full(len(names), i), np.full(len(names), w), names,
+                            np.bincount(side, d, len(names)), np.bincount(side, counted, len(names))))
+        names = ["id", "which", "cluster", "total", "n"]
+        return pa.table(dict(zip(names, map(np.concatenate, zip(*out))))).cast(pa.schema(
+            [("id", pa.int64()), ("which", pa.int32()), ("cluster", pa.int32()), ("total", pa.float64()),
+             ("n", pa.float64())]))
+
+    sums = compare_blocks(points, reference, compare, "id long, which int, cluster int, total double, n double", 1024)
+    sums = sums.groupBy("id", "which", "cluster").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    own = F.col("cluster") == F.col("labels")[F.col("which")]
+    mean = F.when(F.col("n") > 0, F.col("total") / F.col("n"))
+    both = sums.join(points.select("id", "labels"), "id").groupBy("id", "which").agg(
+        F.max(F.when(own, mean)).alias("a"), F.min(F.when(~own, mean)).alias("b"))
+    value = (F.col("b") - F.col("a")) / F.greatest("a", "b")
+    return both.select("which", F.when(F.greatest("a", "b") > 0, F.coalesce(value, F.lit(0.0))).otherwise(0.0).alias("s"))
+
+
+def _labelled(points: DataFrame, vector: str, labels) -> DataFrame:
+    checkpoint_dir(points.sparkSession)
+    rows = points.select(F.col(vector).alias("x"), F.array(*labels).cast("array<int>").alias("labels"))
+    return rows.withColumn("id", F.monotonically_increasing_id()).checkpoint()
 
 
 def silhouette(points: DataFrame, vector: str = "scaled", label: str = "cluster") -> DataFrame:
-    """Mean Euclidean silhouette; 0 for a point alone in its cluster, -1 with one cluster.
-
-    Each task scores a block of points against all points, so no pair rows are
-    formed; the point matrix (one row per entity) is shipped once per executor.
-    """
-    x, y = _point_matrix(points, vector, label)
-    k = len(np.unique(y))
-    spark = points.sparkSession
-    if k < 2:
-        return spark.createDataFrame([(len(y), k, -1.0)], "n_points long, n_clusters int, silhouette double")
-    s = _silhouette_rows(points, vector, label, x, y, F.lit(True))
-    return s.agg(F.count(F.lit(1)).alias("n_points"), F.lit(k).cast("int").alias("n_clusters"),
-                 F.avg("s").alias("silhouette"))
+    """Mean Euclidean silhouette; 0 for a point alone in its cluster, -1 with one cluster."""
+    rows = _labelled(points, vector, [label])
+    n, k = rows.agg(F.count(F.lit(1)), F.count_distinct(F.col("labels")[0])).first()
+    value = _silhouettes(rows, rows, 1).agg(F.avg("s")).first()[0] if k > 1 else -1.0
+    return points.sparkSession.createDataFrame([(n, k, value)], "n_points long, n_clusters int, silhouette double")
 
 
 def sampled_silhouette(points: DataFrame, vector: str = "scaled", label: str = "cluster", key: str = "entity",
@@ -121,52 +113,118 @@ def sampled_silhouette(points: DataFrame, vector: str = "scaled", label: str = "
     n = points.count()
     rate = min(1.0, sample / max(n, 1))
     h = (F.abs(F.xxhash64(F.col(key), F.lit(seed))) % 1_000_000) / 1_000_000.0
-    ref = points.filter(h < rate)
-    x, y = _point_matrix(ref, vector, label)
-    k = len(np.unique(y))
-    spark = points.sparkSession
-    if k < 2:
-        return spark.createDataFrame([(n, len(y), k, -1.0)],
-                                     "n_points long, n_reference long, n_clusters int, silhouette double")
-    s = _silhouette_rows(points, vector, label, x, y, h < rate)
-    return s.agg(F.count(F.lit(1)).alias("n_points"), F.lit(len(y)).cast("long").alias("n_reference"),
-                 F.lit(k).cast("int").alias("n_clusters"), F.avg("s").alias("silhouette"))
+    checkpoint_dir(points.sparkSession)
+    rows = points.select(F.col(vector).alias("x"), F.array(label).cast("array<int>").alias("labels"),
+                         (h < rate).alias("sampled"), F.monotonically_increasing_id().alias("id")).checkpoint()
+    reference = rows.filter("sampled").drop("sampled").checkpoint()
+    m, k = reference.agg(F.count(F.lit(1)), F.count_distinct(F.col("labels")[0])).first()
+    value = _silhouettes(rows.drop("sampled"), reference, 1).agg(F.avg("s")).first()[0] if k > 1 else -1.0
+    return points.sparkSession.createDataFrame(
+        [(n, m, k, value)], "n_points long, n_reference long, n_clusters int, silhouette double")
+
+
+def _seeds(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """First centres, spread out: each is drawn with a chance that grows with its squared distance to the others."""
+    centres = [sample[rng.integers(len(sample))]]
+    while len(centres) < k:
+        d = np.min([((sample - c) ** 2).sum(axis=1) for c in centres], axis=0)
+        centres.append(sample[rng.choice(len(sample), p=d / d.sum() if d.sum() > 0 else None)])
+    return np.array(centres)
+
+
+def fit_kmeans(points: DataFrame, vector: str, starts: list[np.ndarray], max_iter: int = 40,
+               tol: float = 1e-6) -> list[tuple[float, np.ndarray]]:
+    """(cost, centres) of k-means from each of many sets of first centres.
+
+    All sets move together: one pass over the points updates every one of them, and only sums
+    per centre leave the tasks.  ``points`` is a stored table.
+    """
+    dims = starts[0].shape[1]
+    sums = [f"x{j}" for j in range(dims)]
+    schema = "start int, cluster int, n double, cost double, " + ", ".join(f"{c} double" for c in sums)
+    centres = [np.array(c, dtype=float) for c in starts]
+    for _ in range(max_iter):
+        sets = list(centres)
+
+        def assign(batches):
+            for batch in batches:
+                x = matrix(pa.chunked_array([batch.column(vector)]))
+                for s, own in enumerate(sets):
+                    d = np.stack([((x - c) ** 2).sum(axis=1) for c in own])
+                    near = d.argmin(axis=0)
+                    rows = [np.full(len(own), s), np.arange(len(own)), np.bincount(near, minlength=len(own)),
+                            np.bincount(near, d.min(axis=0), len(own))]
+                    rows += [np.bincount(near, x[:, j], len(own)) for j in range(dims)]
+                    kinds = [pa.int32()] * 2 + [pa.float64()] * (dims + 2)
+                    yield pa.RecordBatch.from_arrays([pa.array(r).cast(t) for r, t in zip(rows, kinds)],
+                                                     ["start", "cluster", "n", "cost", *sums])
+
+        totals = (points.select(vector).mapInArrow(assign, schema).groupBy("start", "cluster")
+                  .agg(*[F.sum(c).alias(c) for c in ("n", "cost", *sums)]).collect())
+        costs, fitted = np.zeros(len(centres)), centres
+        following = [c.copy() for c in centres]
+        for r in totals:
+            costs[r["start"]] += r["cost"]
+            if r["n"]:
+                following[r["start"]][r["cluster"]] = np.array([r[c] for c in sums]) / r["n"]
+        moved = max(np.abs(a - b).max() for a, b in zip(centres, following))
+        centres = following
+        if moved <= tol:
+            break
+    return list(zip(costs.tolist(), fitted))
 
 
 def kmeans_select(points: DataFrame, vector: str = "features", k_max: int = KMEANS_K_MAX,
-                  starts: int = KMEANS_STARTS, refit_starts: int = KMEANS_REFIT_STARTS, seed: int = SEED):
+                  starts: int = KMEANS_STARTS, refit_starts: int = KMEANS_REFIT_STARTS, seed: int = SEED,
+                  sample: int = 2000):
     """Try K = 2..min(k_max, n // 2): the lowest-cost of ``starts`` k-means fits per K and its silhouette.
 
+    First centres are drawn from at most ``sample`` points, chosen by a hash; the fits use all points.
     Returns (curve rows, centres of the chosen K refitted with ``refit_starts``
     starts, ordered by centre so cluster numbers are stable), or ([], None) under
     four points.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    data = points.select(array_to_vector(vector).alias("v"), vector).persist()
+    checkpoint_dir(points.sparkSession)
+    data = points.select(vector).checkpoint()
     n = data.count()
     if n < 4:
-        data.unpersist()
         return [], None
+    drawn = data.orderBy(F.xxhash64(vector, F.lit(seed)), vector).limit(sample).collect()
+    drawn = np.array([r[vector] for r in drawn], dtype=float)
+    rng = np.random.default_rng(seed)
+    ks = range(2, min(k_max, n // 2) + 1)
+    fits = fit_kmeans(data, vector, [_seeds(drawn, k, rng) for k in ks for _ in range(starts)])
+    best = [min(fits[i * starts:(i + 1) * starts], key=lambda fit: fit[0]) for i in range(len(ks))]
+
+    def nearest(centres: np.ndarray):
+        return F.array_position(*_distances(vector, centres)).cast("int") - 1
 
-    def best_fit(k, tries):
-        best = None
-        for t in range(tries):
-            m = KMeans(k=k, seed=seed + t, featuresCol="v", predictionCol="cluster").fit(data)
-            cost = m.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, m)
-        return best
-    curve = []
-    for k in range(2, min(k_max, n // 2) + 1):
-        cost, m = best_fit(k, starts)
-        labelled = m.transform(data).select(vector, "cluster")
-        sil = silhouette(labelled, vector, "cluster").first()["silhouette"]
-        curve.append((k, float(cost), float(sil)))
-    best_sil = max(s for _, _, s in curve)
-    chosen = next(k for k, _, s in curve if s == best_sil)
-    _, model = best_fit(chosen, refit_starts)
-    centres = sorted([list(map(float, c)) for c in model.clusterCenters()])
-    data.unpersist()
-    return [(k, c, s, k == chosen) for k, c, s in curve], centres
+    rows = _labelled(data, vector, [nearest(c) for _, c in best])
+    used = rows.agg(*[F.count_distinct(F.col("labels")[w]) for w in range(len(ks))]).first()
+    means = {r["which"]: r["s"] for r in _silhouettes(rows, rows, len(ks)).groupBy("which").agg(F.avg("s").alias("s")).collect()}
+    scores = [means[w] if used[w] > 1 else -1.0 for w in range(len(ks))]
+    chosen = ks[int(np.argmax(scores))]
+    refits = fit_kmeans(data, vector, [_seeds(drawn, chosen, rng) for _ in range(refit_starts)])
+    centres = sorted(min(refits, key=lambda fit: fit[0])[1].tolist())
+    return [(k, float(cost), float(s), k == chosen) for k, (cost, _), s in zip(ks, best, scores)], centres
+
+
+def _distances(vector: str, centres):
+    """The distances to all centres and the smallest of them."""
+    every = F.array(*[_dist(F.col(vector), c) for c in centres])
+    return every, F.array_min(every)
+
+
+def attach_clusters(matrix_rows: DataFrame, clusters: DataFrame | None) -> DataFrame:
+    """Model rows with their entity's cluster, distance and rarity, in columns and at the end of ``features``.
+
+    ``clusters`` has one row per entity.  An entity without one gets nulls, which count as 0 among the
+    features.  Without a cluster model (None or no rows) the features stay as they are.
+    """
+    names = ("cluster", "distance", "rarity")
+    if clusters is None or clusters.isEmpty():
+        kinds = ("int", "double", "double")
+        return matrix_rows.select("*", *[F.lit(None).cast(t).alias(c) for c, t in zip(names, kinds)])
+    joined = matrix_rows.join(clusters.select("entity", *names), "entity", "left")
+    added = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in names])
+    return joined.withColumn("features", F.concat("features", added)).select(*matrix_rows.columns, *names)

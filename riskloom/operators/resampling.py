@@ -5,23 +5,23 @@ std per feature position), fitted on the fit rows only and applied to every
 row as an array expression.
 
 SMOTE adds synthetic positives x + u (y - x), with y one of the k nearest other
-positives of x.  The positive set is bounded by the panel (entity-months with
-an incident), not by the readings: its neighbours are searched where the job is
-planned, one positive at a time, and the synthetic rows are drawn on the
-executors.  For very large sets use the approximate neighbour search.  Every
-draw is a hash of the seed and the synthetic row number, so the output does not
-depend on partitioning.
+positives of x.  Positives get a number by the order of their values, their
+neighbours are searched on the executors, and synthetic rows find x and y by
+number.  Every draw is a hash of the seed and the synthetic row's number, so the
+output does not depend on partitioning.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import SEED, SMOTE_K
-
+from riskloom.operators.blocks import compare_blocks, matrix
+from riskloom.operators.prefix import running_total
+from riskloom.session import checkpoint_dir
 
 
 def fit_standardizer(rows: DataFrame, vector: str = "features", dims: int | None = None):
@@ -41,40 +41,66 @@ def apply_standardizer(vector: str, means, stds):
     return F.transform(F.col(vector), lambda x, i: (x - F.element_at(m, i + 1)) / F.element_at(s, i + 1))
 
 
-def _hash_unit(seed: int, t: np.ndarray, salt: int) -> np.ndarray:
-    """Deterministic uniform numbers in [0, 1) from (seed, t, salt) (splitmix64)."""
-    with np.errstate(over="ignore"):
-        z = (t.astype(np.uint64) + np.uint64(seed) * np.uint64(0x9E3779B97F4A7C15)
-             + np.uint64(salt) * np.uint64(0xBF58476D1CE4E5B9))
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        z = z ^ (z >> np.uint64(31))
-    return (z >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+def _unit(seed: int, salt: int) -> Column:
+    """A uniform number in [0, 1) from the row's ``id``, the seed and a salt."""
+    return F.pmod(F.xxhash64("id", F.lit(seed), F.lit(salt)), F.lit(1 << 52)) / float(1 << 52)
+
 
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    """Merge partial lists ``near`` of (distance, neighbour) into the k first of each point ``i``."""
+    merged = F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, k)
+    return found.groupBy("i").agg(F.transform(merged, lambda x: x["j"]).alias("near"))
 
-def _positives(rows: DataFrame, vector: str, label: str) -> np.ndarray:
-    pos = rows.filter(F.col(label) == 1)
-    # A canonical order makes the draws independent of partitioning.
-    got = sorted((list(map(float, r[vector])) for r in pos.select(vector).collect()))
-    return np.array(got, dtype=float).reshape(len(got), -1)
 
+def exact_neighbours(points: DataFrame, k: int) -> DataFrame:
+    """(i, near): the k nearest other points of every point, ties to the lower number.
 
-def exact_neighbours(x: np.ndarray, k: int) -> np.ndarray:
-    """Indices of the k nearest other rows of each row (ties to the lower index), one row at a time."""
-    out = np.zeros((len(x), k), dtype=np.int64)
-    for i in range(len(x)):
-        d = ((x - x[i]) ** 2).sum(axis=1)
-        d[i] = np.inf
-        out[i] = np.argsort(d, kind="stable")[:k]
-    return out
+    ``points`` is a stored table of numbers ``i`` and vectors ``x``.
+    """
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        own, others, x, y = left["i"].to_numpy(), right["i"].to_numpy(), matrix(left["x"]), matrix(right["x"])
+        near = []
+        for i, row in zip(own, x):
+            d = ((y - row) ** 2).sum(axis=1)
+            d[others == i] = np.inf
+            first = [j for j in np.lexsort((others, d))[:k] if np.isfinite(d[j])]
+            near.append([{"d": d[j], "j": others[j]} for j in first])
+        kind = pa.list_(pa.struct([("d", pa.float64()), ("j", pa.int64())]))
+        return pa.table({"i": own, "near": pa.array(near, kind)})
+
+    return _nearest(compare_blocks(points, points, compare, "i long, near array<struct<d double, j long>>"), k)
+
+
+def projected_neighbours(points: DataFrame, k: int, orders: int = 8, seed: int = SEED) -> DataFrame:
+    """(i, near): approximately the k nearest other points, for sets too large for all distances.
+
+    Near points lie near each other on most lines.  All points are put in order along ``orders``
+    random lines; the 2k points around each one in an order are its candidates, and the true
+    distances of all candidates decide.  The work grows in proportion to the number of points.
+    """
+    dims = len(points.first()["x"])
+    lines = np.random.default_rng(seed).normal(size=(orders, dims))
+
+    def along(line) -> Column:
+        parts = F.zip_with("x", F.array(*[F.lit(float(v)) for v in line]), lambda a, b: a * b)
+        return F.aggregate(parts, F.lit(0.0), lambda total, v: total + v)
+
+    places = F.posexplode(F.array(*[along(line) for line in lines])).alias("line", "at")
+    placed = points.select("i", places).withColumn("one", F.lit(1).cast("long"))
+    ranked = running_total(placed, ["at", "i"], "one", "rank", group="line").select("line", "rank", "i").checkpoint()
+    steps = F.explode(F.array(*[F.lit(s) for s in range(-k, k + 1) if s])).alias("step")
+    around = ranked.select("line", "i", "rank", steps).select("line", "i", (F.col("rank") + F.col("step")).alias("rank"))
+    pairs = around.join(ranked.withColumnRenamed("i", "j"), ["line", "rank"]).select("i", "j").distinct()
+    pairs = pairs.join(points, "i").join(points.select(F.col("i").alias("j"), F.col("x").alias("y")), "j")
+    squares = F.aggregate(F.zip_with("x", "y", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, v: total + v)
+    return _nearest(pairs.select("i", F.array(F.struct(squares.alias("d"), "j")).alias("near")), k)
 
 
 def smote(rows: DataFrame, vector: str = "scaled", label: str = "label", k: int = SMOTE_K, seed: int = SEED,
-          neighbours=None) -> DataFrame:
+          neighbours=exact_neighbours) -> DataFrame:
     """Fit rows (synthetic false) plus N - P synthetic positives; unchanged when P < 2 or N <= P.
 
-    ``neighbours`` may supply a neighbour-index function (x, k) -> indices, for
-    example an approximate one; the default is the exact search.
+    ``neighbours`` finds the k nearest positives: exactly, or approximately with ``projected_neighbours``.
     """
     counts = rows.groupBy(label).count().collect()
     n_pos = sum(r["count"] for r in counts if r[label] == 1)
@@ -82,60 +108,15 @@ def smote(rows: DataFrame, vector: str = "scaled", label: str = "label", k: int
     base = rows.select(F.lit(False).alias("synthetic"), F.col(label).cast("int").alias("label"), vector)
     if n_pos < 2 or n_neg <= n_pos:
         return base
-    x = _positives(rows, vector, label)
-    kk = min(k, len(x) - 1)
-    nb = (neighbours or exact_neighbours)(x, kk)
-    spark = rows.sparkSession
-    bc = spark.sparkContext.broadcast((x, nb))
-
-    def draw(batches):
-        px, pnb = bc.value
-        for pdf in batches:
-            t = pdf["id"].to_numpy()
-            i = np.minimum((_hash_unit(seed, t, 1) * len(px)).astype(np.int64), len(px) - 1)
-            c = np.minimum((_hash_unit(seed, t, 2) * pnb.shape[1]).astype(np.int64), pnb.shape[1] - 1)
-            u = _hash_unit(seed, t, 3)
-            j = pnb[i, c]
-            v = px[i] + u[:, None] * (px[j] - px[i])
-            yield pd.DataFrame({"synthetic": True, "label": np.ones(len(t), dtype=np.int32), vector: list(v)})
-    synth = spark.range(n_neg - n_pos).mapInPandas(draw, f"synthetic boolean, label int, {vector} array<double>")
-    return base.unionByName(synth)
-
-
-def lsh_neighbours(spark, bucket_length: float = 2.0, tables: int = 5, seed: int = SEED):
-    """An approximate neighbour function: random-projection LSH candidates, ranked by exact distance.
-
-    Each positive's candidates are the positives sharing a hash bucket in any
-    table; candidates are ranked by their true Euclidean distance.  A row with
-    fewer than k candidates is completed from its nearest rows in index order of
-    the projected coordinate, so every row always gets k neighbours.
-    """
-    def find(x: np.ndarray, k: int) -> np.ndarray:
-        from pyspark.ml.feature import BucketedRandomProjectionLSH
-        from pyspark.ml.linalg import Vectors, VectorUDT
-        from pyspark.sql.types import LongType, StructField, StructType
-        schema = StructType([StructField("id", LongType()), StructField("v", VectorUDT())])
-        df = spark.createDataFrame([(i, Vectors.dense(r)) for i, r in enumerate(x)], schema)
-        model = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length,
-                                            numHashTables=tables, seed=seed).fit(df)
-        pairs = (model.approxSimilarityJoin(df, df, float("inf"), "d")
-                 .select(F.col("datasetA.id").alias("a"), F.col("datasetB.id").alias("b"), "d")
-                 .filter(F.col("a") != F.col("b")))
-        ranked = (pairs.groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("d", "b"))), 1, k)
-                                         .alias("nb")).collect())
-        out = np.zeros((len(x), k), dtype=np.int64)
-        have = {r["a"]: [s["b"] for s in r["nb"]] for r in ranked}
-        order = np.argsort(x @ np.ones(x.shape[1]), kind="stable")
-        pos_of = np.empty(len(x), dtype=np.int64)
-        pos_of[order] = np.arange(len(x))
-        for i in range(len(x)):
-            got = list(have.get(i, []))
-            step = 1
-            while len(got) < k:
-                for cand in (pos_of[i] - step, pos_of[i] + step):
-                    if 0 <= cand < len(x) and order[cand] != i and order[cand] not in got and len(got) < k:
-                        got.append(int(order[cand]))
-                step += 1
-            out[i] = got[:k]
-        return out
-    return find
+    checkpoint_dir(rows.sparkSession)
+    positives = rows.filter(F.col(label) == 1).select(F.col(vector).alias("x"), F.lit(1).cast("long").alias("one"))
+    points = running_total(positives, "x", "one", "i", inclusive=False).select("i", "x").checkpoint()
+    k = min(k, n_pos - 1)
+    near = neighbours(points, k)
+    draws = rows.sparkSession.range(n_neg - n_pos).select(
+        F.floor(_unit(seed, 1) * n_pos).alias("i"), F.floor(_unit(seed, 2) * k).cast("int").alias("c"),
+        _unit(seed, 3).alias("u"))
+    drawn = draws.join(points.join(near, "i"), "i").select("x", "u", F.col("near")[F.col("c")].alias("i"))
+    drawn = drawn.join(points.select("i", F.col("x").alias("y")), "i")
+    between = F.transform(F.arrays_zip("x", "y"), lambda p: p["x"] + F.col("u") * (p["y"] - p["x"]))
+    return base.unionByName(drawn.select(F.lit(True).alias("synthetic"), F.lit(1).alias("label"), between.alias(vector)))

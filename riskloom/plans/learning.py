@@ -7,8 +7,7 @@ re-read of the checkpoint, not a recomputation from the raw feeds.
 
 from __future__ import annotations
 
-import os
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -16,21 +15,26 @@ from pyspark.sql import functions as F
 
 from riskloom.config import FORECAST_TARGETS, MIN_FORECAST_TEST_ROWS, SEED, TOP_TYPES, TYPE_FOREST_TREES, \
     TYPE_GRID_POINTS
-from riskloom.operators import clustering, metrics, models, resampling, risk
+from riskloom.operators import clustering, metrics, models, resampling
 from riskloom.operators import modelrows as mr
-from riskloom.operators.profiling import histogram, top_type_list
+from riskloom.operators.panel import panel_features as build_features
+from riskloom.operators.profiling import top_type_list
 from riskloom.plans.modeling import ModelInputs
-from riskloom.session import checkpoint_dir, work_dir
+from riskloom.session import checkpoint_dir
 
 CLASSIFIERS = ("rf", "gbt", "lr")
 KEYS = ["entity", "period"]
 
 
 class Learning(ModelInputs):
-    """Model inputs plus the scaled, split and oversampled training sets."""
+    """Model inputs plus the scaled, split and oversampled training sets.
 
-    def __init__(self, spark: SparkSession, data_dir: str, **kw):
+    ``sizes`` may hold other model sizes than the usual ones, by kind of classifier.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, sizes: dict[str, dict] | None = None, **kw):
         super().__init__(spark, data_dir, **kw)
+        self.sizes = sizes or {}
         checkpoint_dir(spark)
 
     @cached_property
@@ -61,6 +65,7 @@ class Learning(ModelInputs):
     def classifier(self, kind: str, **params):
         cache = self.__dict__.setdefault("_classifiers", {})
         if kind not in cache:
+            params = self.sizes.get(kind, {}) | params
             cache[kind] = models.fit_classifier(kind, self.oversampled, "scaled", **params)
         return cache[kind]
 
@@ -74,10 +79,10 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_smote_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Oversampling whose neighbours come from random-projection LSH instead of an exact search."""
+    """Oversampling whose neighbours are found along random lines instead of by an exact search."""
     lrn = Learning(spark, data_dir)
     fit = lrn.standardized.filter(F.col("part") == "fit")
-    return resampling.smote(fit, "scaled", seed=SEED, neighbours=resampling.lsh_neighbours(spark))
+    return resampling.smote(fit, "scaled", seed=SEED, neighbours=resampling.projected_neighbours)
 
 
 def rf_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,73 +213,36 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(curve, "k int, cost double, silhouette double, chosen boolean")
 
 
-def early_warning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The full run: prepared tables, features, forecasts, clusters, classifiers, fusion, chain, dashboard.
+def rolling_backtest(spark: SparkSession, data_dir: str, sizes: dict[str, dict] | None = None) -> DataFrame:
+    """How well each classifier would have warned: refitted before every test quarter, scored on that quarter.
 
-    Every intermediate the run relies on is written under ``out_dir``; the
-    returned DataFrame is the dashboard of the latest model month, sorted by
-    alert score.
+    Features, scaling, oversampling and models of a quarter see panel rows up to its last month only.
     """
-    from riskloom.plans.prepare import prepare_tables
-
-    out = out_dir or work_dir(spark, "early_warning")
-    prepare_tables(spark, data_dir, os.path.join(out, "prepared"))
-    lrn = Learning(spark, data_dir)
-    lrn.panel_features.write.mode("overwrite").parquet(os.path.join(out, "features"))
-    # Forecasts gated by test R^2 become extra features for the classifiers.
-    frows, fitted = _forecasts(lrn)
-    spark.createDataFrame(frows, "target string, n_train long, n_test long, skipped boolean, mae double, "
-                                 "rmse double, r2 double").write.mode("overwrite").parquet(
-        os.path.join(out, "forecasts"))
-    gated = [n for n, _, _, sk, _, _, r2 in frows if not sk and r2 is not None and r2 > 0]
-    # Clusters on train profiles give each entity a rarity.
-    pts, means, stds = _train_profiles(lrn)
-    curve, centres = clustering.kmeans_select(pts, "features")
-    rarity_df = None
-    if centres:
-        cols = list(mr.PROFILE_COLUMNS)
-        every = mr.entity_profiles(lrn.model_rows).select(
-            "entity", clustering.scaled_array(cols, means, stds).alias("v"))
-        rarity_df = clustering.rarity(clustering.assign_nearest(every, "v", centres)).select(
-            "entity", "cluster", "distance", "rarity").checkpoint()
-        spark.createDataFrame(curve, "k int, cost double, silhouette double, chosen boolean").write.mode(
-            "overwrite").parquet(os.path.join(out, "clusters"))
-    extra = lrn.matrix.select(*KEYS, "features")
-    for name in gated:
-        extra = models.predict(fitted[name], extra, "features", f"pred_{name}")
-    if rarity_df is not None:
-        extra = extra.join(rarity_df, "entity", "left")
-    add = [f"pred_{n}" for n in gated] + (["cluster", "distance", "rarity"] if rarity_df is not None else [])
-    feats = F.concat(F.col("features"), F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in add]))
-    lrn.__dict__["matrix"] = lrn.matrix.drop("features").join(
-        extra.select(*KEYS, feats.alias("features")), KEYS)
-    # Classifiers, tuned on validation rows and ranked on test rows.
-    scores = _all_scores(lrn).checkpoint()
-    ev = models.rank_models(evaluate_scores(scores))
-    ev.write.mode("overwrite").parquet(os.path.join(out, "classifiers"))
-    best = ev.filter("best").first()["model"]
-    # Fusion of the best classifier's probability with rarity and rainfall anomaly.
-    every = lrn.standardized
-    probs = models.positive_probability(lrn.classifier(best), every, "scaled").select(*KEYS, "part", "label", "p")
-    evidence = lrn.model_rows.select(*KEYS, F.col("prec_mean_z").alias("prec_z"))
-    if rarity_df is not None:
-        evidence = evidence.join(rarity_df.select("entity", "rarity"), "entity", "left")
-    else:
-        evidence = evidence.withColumn("rarity", F.lit(None).cast("double"))
-    probs = probs.join(evidence, KEYS).checkpoint()
-    test_post = probs.filter(F.col("part") == "test").select("label", risk.posterior("p").alias("score"))
-    curve_post = metrics.f1_curve(test_post)
-    post_eval = metrics.evaluate_at_threshold(test_post, metrics.best_threshold(curve_post))
-    board = models.leaderboard(ev, post_eval)
-    board.write.mode("overwrite").parquet(os.path.join(out, "leaderboard"))
-    histogram(test_post, "score", "label", 40).write.mode("overwrite").parquet(os.path.join(out, "posterior_hist"))
-    # Markov chain on train probabilities (validation rows included, synthetic rows not).
-    train = probs.filter(F.col("part").isin("fit", "validation"))
-    lo, hi, matrix, stat = risk.fit_state_chain(train)
-    risk.chain_table(lo, hi, matrix, stat).write.mode("overwrite").parquet(os.path.join(out, "state_chain"))
-    latest = probs.filter(F.col("part") == "test").agg(F.max("period")).first()[0]
-    snap = risk.risk_snapshot(probs.filter(F.col("period") == F.lit(latest)), lo, hi, matrix)
-    dash = snap.select("entity", "period", "posterior", "p_high_next", "alert_score", "state", "level", "rank")
-    dash.orderBy("rank").write.mode("overwrite").parquet(os.path.join(out, "dashboard"))
-    risk.alert_summary(dash).write.mode("overwrite").parquet(os.path.join(out, "alert_levels"))
-    return spark.read.parquet(os.path.join(out, "dashboard")).drop("rank")
+    whole = Learning(spark, data_dir)
+    panel = whole.panel_base.checkpoint()
+    anchored = panel.filter(F.col("temp_mean").isNotNull()).select("period")
+    months = [r["period"] for r in anchored.distinct().orderBy("period").collect()]
+    months = [m for m in months if m >= mr.split_cutoff(anchored)]
+    quarters = {}
+    for month in months:
+        quarters.setdefault((month.year, (month.month - 1) // 3), []).append(month)
+    results = []
+    for first, *_, last in [q if len(q) > 1 else q * 2 for q in quarters.values()]:
+        lrn = Learning(spark, data_dir, sizes)
+        lrn.panel_features = build_features(panel.filter(F.col("period") <= F.lit(last)), lrn.variables).checkpoint()
+        lrn.cutoff = first
+        counts = lrn.labelled.agg(
+            F.count_if(F.col("part") != "test").alias("n_train"), F.count_if(F.col("part") == "test").alias("n_test"),
+            F.count_if((F.col("part") == "test") & (F.col("label") == 1)).alias("n_pos"),
+            F.count_distinct(F.when(F.col("part") == "fit", F.col("label"))).alias("classes"))
+        counts = counts.select(F.lit(first).alias("fold"), "n_train", "n_test", "n_pos",
+                               (F.col("classes") < 2).alias("skipped")).checkpoint()
+        kinds = spark.createDataFrame([(kind,) for kind in CLASSIFIERS], "model string")
+        rows = kinds.crossJoin(F.broadcast(counts))  # three models, one row of counts
+        if counts.first()["skipped"]:
+            figures = rows.select("model", *[F.lit(None).cast("double").alias(c) for c in ("threshold", "f1", "ap", "auc")])
+        else:
+            figures = evaluate_scores(_all_scores(lrn).checkpoint()).select("model", "threshold", "f1", "ap", "auc")
+        results.append(rows.join(figures, "model").select("fold", "model", "n_train", "n_test", "n_pos", "skipped",
+                                                          "threshold", "f1", "ap", "auc").checkpoint())
+    return reduce(DataFrame.unionByName, results)

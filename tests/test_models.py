@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from riskloom.operators import metrics, models, resampling
+from riskloom.operators import clustering, metrics, models, resampling
 
 
 def _planted(spark, n=400, seed=3):
@@ -45,10 +45,42 @@ def test_smote_skips_with_one_positive(spark):
     assert resampling.smote(df, "scaled").count() == 3
 
 
-def test_exact_neighbours_brute_force():
+def _points(spark, x):
+    rows = [(i, row) for i, row in enumerate(x.tolist())]
+    return spark.createDataFrame(rows, "i long, x array<double>").repartition(5).checkpoint()
+
+
+def test_exact_neighbours_brute_force(spark):
     x = np.array([[0.0], [1.0], [4.0], [6.0], [6.5]])
-    nb = resampling.exact_neighbours(x, 2)
-    assert nb[0].tolist() == [1, 2] and nb[3].tolist() == [4, 2]
+    nb = {r.i: r.near for r in resampling.exact_neighbours(_points(spark, x), 2).collect()}
+    assert nb[0] == [1, 2] and nb[3] == [4, 2]
+    x = np.random.default_rng(5).normal(size=(5000, 3)).round(1)  # several blocks, many ties
+    nb = {r.i: r.near for r in resampling.exact_neighbours(_points(spark, x), 5).collect()}
+    for i in range(0, 5000, 97):
+        d = ((x - x[i]) ** 2).sum(axis=1)
+        d[i] = np.inf
+        assert nb[i] == np.argsort(d, kind="stable")[:5].tolist()
+
+
+def test_projected_neighbours_are_mostly_the_nearest(spark):
+    x = np.random.default_rng(6).normal(size=(600, 4))
+    points = _points(spark, x)
+    exact = {r.i: set(r.near) for r in resampling.exact_neighbours(points, 5).collect()}
+    near = {r.i: r.near for r in resampling.projected_neighbours(points, 5, orders=16).collect()}
+    assert all(len(set(n)) == 5 and i not in n for i, n in near.items()) and len(near) == 600
+    assert sum(len(exact[i] & set(n)) for i, n in near.items()) > 0.6 * 5 * 600
+
+
+def test_kmeans_finds_separate_groups(spark):
+    rng = np.random.default_rng(7)
+    x = np.concatenate([rng.normal(c, 0.1, size=(40, 2)) for c in (0, 5, 10)])
+    points = spark.createDataFrame([(row,) for row in x.tolist()], "features array<double>")
+    curve, centres = clustering.kmeans_select(points, k_max=5, starts=4, refit_starts=4)
+    assert [k for k, _, _, chosen in curve if chosen] == [3] and [k for k, *_ in curve] == [2, 3, 4, 5]
+    means = np.array([x[i:i + 40].mean(axis=0) for i in (0, 40, 80)])
+    assert np.allclose(centres, means, atol=1e-9)
+    cost = ((x.reshape(3, 40, 2) - means[:, None]) ** 2).sum()
+    assert abs(curve[1][1] - cost) < 1e-6
 
 
 def test_classifiers_beat_chance(spark):
