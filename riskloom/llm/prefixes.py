@@ -26,9 +26,10 @@ _SHORT_LIST = 100_000
 
 def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Steps from each arc to the end of a short list."""
-    table = pa.Table.from_batches(list(batches))
-    if not table.num_rows:
+    batches = [batch for batch in batches if batch.num_rows]
+    if not batches:
         return
+    table = pa.Table.from_batches(batches)
     ids, steps = table["id"].to_numpy(), table["steps"].to_numpy()
     order = np.argsort(ids)
     after = table["next"].fill_null(-1).to_numpy()

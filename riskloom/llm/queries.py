@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import decontamination, language, lines, packing, personal_data, quality, simhash, substrings, tokens, toxicity, vectors
+from riskloom.llm import decontamination, language, language_model, lines, packing, personal_data, quality, simhash, substrings, \
+    tokens, toxicity, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,3 +98,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"),
                         personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document by a language model; those of fold 2 of 7 teach nothing."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scores = language_model.score_texts(docs, docs.where(_fold(7) != 2))
+    return scores.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
