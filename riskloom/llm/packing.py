@@ -14,9 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from riskloom.llm.store import stored
+from riskloom.llm.store import join_texts, stored
 
 #: Parts that the pieces of one length are ranked in, so that a frequent length is no hot group.
 _SALTS = 256
@@ -83,12 +82,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     from offset 0.  Equal rows are packed one by one.
     """
     spark = pieces.sparkSession
-    pieces = stored(pieces, "pieces")
-    salted = pieces.withColumn("_salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_SALTS)).cast("int"))
+    # Only row numbers and lengths are sorted and placed: the pieces themselves stay in their files.
+    pieces = stored(pieces, "pieces").withColumn("_number", F.monotonically_increasing_id())
+    salted = pieces.select("_number", "length", F.pmod(F.xxhash64("_number"), F.lit(_SALTS)).cast("int").alias("_salt"))
     groups = stored(salted.groupBy("length", "_salt").agg(F.count("*").alias("_count")), "piece-counts")
     counts = {r["length"]: r["n"] for r in groups.groupBy("length").agg(F.sum("_count").alias("n")).collect()}
     if not counts:
-        return pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
+        return pieces.drop("_number").withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
     shared = spark.sparkContext.broadcast(np.array(plan_bins(counts, capacity), dtype=np.int64).T)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,16 +99,14 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             rank = batch.column("_rank").to_numpy()
             at = np.searchsorted(starts, length << 44 | rank, side="right") - 1
             turn = rank - ranks[at]
-            names = batch.schema.names[:-1]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(bins[at] + turn // repeats[at]),
-                 pa.array(offsets[at] + turn % repeats[at] * length)], names=[*names, "sequence_id", "offset"])
+                [batch.column("_number"), pa.array(bins[at] + turn // repeats[at]),
+                 pa.array(offsets[at] + turn % repeats[at] * length)], names=["_number", "sequence_id", "offset"])
 
     before = Window.partitionBy("length").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     groups = groups.select("length", "_salt", F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_before"))
-    own = Window.partitionBy("length", "_salt").orderBy("doc_id", "piece")
+    own = Window.partitionBy("length", "_salt").orderBy("_number")
     ranked = (salted.withColumn("_rank", F.row_number().over(own)).join(groups, ["length", "_salt"])
-              .select(*pieces.columns, (F.col("_rank") - 1 + F.col("_before")).cast("long").alias("_rank")))
-    schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
-                           T.StructField("offset", T.LongType())])
-    return ranked.mapInArrow(place, schema)
+              .select("_number", "length", (F.col("_rank") - 1 + F.col("_before")).cast("long").alias("_rank")))
+    places = stored(ranked.mapInArrow(place, "_number long, sequence_id long, offset long"), "places")
+    return join_texts(pieces, places, "_number", F.lit(32), "inner").drop("_number")
