@@ -7,6 +7,7 @@ space, which a byte-level vocabulary never joins into one token.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -44,6 +45,11 @@ def vocabulary(path: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): i for token, i in tokens.items() if all(c in byte_of for c in token)}
 
 
+def added_tokens(path: str) -> dict[bytes, int]:
+    """Ids of the tokens that a vocabulary file sets apart: they are found in a text before anything else."""
+    return {token.content.encode(): i for i, token in Tokenizer.from_file(path).get_added_tokens_decoder().items()}
+
+
 class _Encoder:
     """Ids of distinct words, kept in arrays sorted by the words' hashes."""
 
@@ -105,6 +111,27 @@ class _Encoder:
         return ids, np.diff(total[np.searchsorted(start, offsets)])
 
 
+def encode_texts(encoder: _Encoder, added: dict[bytes, int], data: np.ndarray,
+                 offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts of a slice, and how many each has; an added token parts its text in two."""
+    found = re.finditer(b"|".join(map(re.escape, sorted(added, key=len, reverse=True))), data.tobytes()) if added else ()
+    found = [(m.start(), m.end(), added[m[0]]) for m in found]
+    # Where one text ends and the next begins, the two may only look like a token.
+    found = [m for m in found if not np.any((offsets > m[0]) & (offsets < m[1]))]
+    if not found:
+        return encoder.encode(data, offsets)
+    start, end, own = np.array(found).T
+    edges = np.unique(np.concatenate([offsets, start, end]))
+    ids, sizes = encoder.encode(data, edges)
+    part = np.searchsorted(edges, start)
+    first = (np.cumsum(sizes) - sizes)[part]
+    kept = np.ones(len(ids), dtype=bool)
+    for i, size in zip(first, sizes[part]):
+        kept[i + 1:i + size] = False
+    ids[first], sizes[part] = own, 1
+    return ids[kept], np.diff(np.append(0, np.cumsum(sizes))[np.searchsorted(edges, offsets)])
+
+
 @lru_cache(maxsize=1)
 def _encoder(ranks: tuple[tuple[bytes, int], ...]) -> _Encoder:
     """The worker's encoder, kept from task to task."""
@@ -121,13 +148,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     Returns doc_id, piece (from 0), start (tokens of the text before it), length and ids
     (binary: unsigned little-endian 32-bit numbers).
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary(tokenizer).items()))
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(vocabulary(tokenizer).items()), added_tokens(tokenizer)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        ranks, added = shared.value
+        encoder = _encoder(ranks)
         for batch in batches:
             for first, end, data, offsets in text_slices(batch.column("text"), _TEXT_BYTES):
-                ids, sizes = encoder.encode(data, offsets)
+                ids, sizes = encode_texts(encoder, added, data, offsets)
                 ids = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4")
                 sizes = sizes + 1
                 pieces = -(-sizes // capacity)
