@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import (ALERT_LEVELS, ALERT_WEIGHT_MARKOV, ALERT_WEIGHT_POSTERIOR, ODDS_EPS,
                              PREC_ANOMALY_WEIGHT, RARITY_WEIGHT, STATE_NAMES, STATE_QUANTILES)
+from riskloom.operators.spatial import TIERS
 
 N_STATES = len(STATE_NAMES)
 
@@ -216,6 +217,19 @@ def risk_snapshot(rows: DataFrame, lo: float, hi: float, matrix: DataFrame, p: s
                     F.row_number().over(order).cast("int").alias("rank")).drop("_state")
 
 
+def alert_outcomes(rows: DataFrame, tiers=TIERS, levels=ALERT_LEVELS) -> DataFrame:
+    """Rows and incidents per data tier and alert level, every pair present; quotients by 0 are null.
+
+    ``rows`` has tier, level and label.  Level 'none' shows the incidents that no alert announced.
+    """
+    counts = rows.groupBy("tier", "level").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("n_incidents"))
+    pairs = rows.sparkSession.createDataFrame([(t, name) for t in tiers for name, _ in levels], "tier string, level string")
+    every = pairs.join(counts, ["tier", "level"], "left").fillna(0, ["n", "n_incidents"])
+    total = F.sum("n_incidents").over(Window.partitionBy("tier"))
+    return every.select("tier", "level", "n", "n_incidents", F.when(F.col("n") > 0, F.col("n_incidents") / F.col("n")).alias("hit_rate"),
+                        F.when(total > 0, F.col("n_incidents") / total).alias("incident_share"))
+
+
 def alert_summary(dashboard: DataFrame, level: str = "level", levels=ALERT_LEVELS) -> DataFrame:
     """Entities per alert level in threshold order, zero counts included."""
     counts = dashboard.groupBy(F.col(level).alias("level")).agg(F.count(F.lit(1)).alias("n"))

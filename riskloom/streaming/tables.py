@@ -2,22 +2,22 @@
 
 A table is a Parquet folder partitioned by a few low-cardinality columns.
 An upsert rewrites only the partitions that the incoming rows touch: the
-touched partitions of the current table are read, merged with the new rows,
-cut from their file lineage with a reliable checkpoint, and written back with
-dynamic partition overwrite.  Merges keep one row per key by a total order on
+touched partitions of the current table are read, merged with the new rows and
+written to a redo folder beside the table; then they replace the old ones with
+dynamic partition overwrite.  A stop in the middle of that loses nothing: the next
+reader finds the finished redo copy and puts it in place again.  Merges keep one row per key by a total order on
 version columns, so applying the same rows again, or in any split, gives the
 same table (idempotent and order-independent).
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.session import checkpoint_dir
-
 
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -60,7 +60,30 @@ class KeyedTable:
         self.spark, self.path = spark, path
         self.keys, self.order, self.partitions = list(keys), list(order), list(partitions)
 
+    def _files(self, path: str):
+        """The file system of a path, and the path in its terms."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _swap(self, redo: str) -> None:
+        """Put the partitions of a redo copy in place, and note that it is done."""
+        if exists(self.spark, redo):
+            (self.spark.read.parquet(redo).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*self.partitions).parquet(self.path))
+        files, done = self._files(f"{redo}/_SWAPPED")
+        files.create(done, True).close()
+
+    def recover(self) -> None:
+        """Repeat a swap that was stopped: its redo copy is complete but not noted as done."""
+        files, folder = self._files(f"{self.path}_redo")
+        for copy in files.listStatus(folder) if files.exists(folder) else ():
+            redo = copy.getPath().toString()
+            written, swapped = (files.exists(self._files(f"{redo}/{name}")[1]) for name in ("_SUCCESS", "_SWAPPED"))
+            if written and not swapped:
+                self._swap(redo)
+
     def read(self) -> DataFrame | None:
+        self.recover()
         return self.spark.read.parquet(self.path) if exists(self.spark, self.path) else None
 
     def touched(self, rows: DataFrame) -> DataFrame:
@@ -75,9 +98,11 @@ class KeyedTable:
 
     def replace(self, merged: DataFrame) -> None:
         """Write ``merged`` over exactly the partitions it holds."""
-        checkpoint_dir(self.spark)
-        (merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partitions).parquet(self.path))
+        redo = f"{self.path}_redo/{uuid.uuid4().hex}"
+        merged.write.partitionBy(*self.partitions).parquet(redo)
+        self._swap(redo)
+        files, copy = self._files(redo)
+        files.delete(copy, True)
 
     def changed_groups(self, rows: DataFrame, groups, note: str) -> DataFrame:
         """Values of the ``groups`` columns in ``rows`` and in the versions that they may replace.

@@ -1,6 +1,7 @@
 """Upserts are idempotent and independent of how the input is split into batches."""
 
 import os
+import shutil
 import tempfile
 from datetime import datetime
 
@@ -23,6 +24,23 @@ def test_reading_upsert_batches_and_reruns_agree(spark, sf0001):
     assert os.path.isdir(os.path.join(one, "quarantine"))
 
 
+def test_a_stop_between_delete_and_rename_loses_no_row(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table")
+    table = KeyedTable(spark, path, ["k"], ["v"], ["p"])
+    table.upsert(spark.createDataFrame([(1, 1, 1), (2, 1, 1), (3, 1, 2)], "k int, v int, p int"))
+
+    def stopped(self, redo):
+        shutil.rmtree(f"{path}/p=1")  # the old partition is gone, the new one not yet in place
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(KeyedTable, "_swap", stopped)
+        with pytest.raises(RuntimeError):
+            table.upsert(spark.createDataFrame([(2, 5, 1)], "k int, v int, p int"))
+    for _ in range(2):
+        assert sorted((r.k, r.v) for r in KeyedTable(spark, path, ["k"], ["v"], ["p"]).read().collect()) == [(1, 1), (2, 5), (3, 1)]
+
+
 def test_incident_upsert_rerun_is_idempotent(spark, sf0001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     a = spark_rows(feeds.incident_upsert(spark, sf0001, out))[1]

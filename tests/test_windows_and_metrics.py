@@ -66,6 +66,14 @@ def test_class_report_accuracy(spark):
     assert rep["1"].recall == 0.5 and rep["0"].recall == 1.0
 
 
+def test_alert_outcomes_cover_all_pairs(spark):
+    rows = spark.createDataFrame([("direct", "red", 1), ("direct", "red", 0), ("direct", "none", 1), ("nearby", "none", 0)],
+                                 "tier string, level string, label int")
+    got = {(r.tier, r.level): tuple(r)[2:] for r in risk.alert_outcomes(rows).collect()}
+    assert len(got) == 12 and got["direct", "red"] == (2, 1, 0.5, 0.5) and got["direct", "none"] == (1, 1, 1.0, 0.5)
+    assert got["nearby", "none"] == (1, 0, 0.0, None) and got["direct", "orange"] == (0, 0, None, 0.0)
+
+
 def test_silhouette_example(spark):
     pts = spark.createDataFrame([([0.0], 0), ([1.0], 0), ([4.0], 1), ([6.0], 1)], "scaled array<double>, cluster int")
     assert abs(clustering.silhouette(pts).first()["silhouette"] - 0.653734) < 1e-6
