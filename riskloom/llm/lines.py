@@ -55,12 +55,12 @@ def probe_keys(line: Column, edits: int) -> Column:
                         for move in range(max(-i, less - edits + i), min(i, less + edits - i) + 1)], edits)
 
 
-#: Classes of letters that are counted to rule pairs out; rare letters share a class.
-_LETTERS = ("e", "t", "a", "o", "i", "n", "s", "r", "h", "d", "l", "u", "c", "m", "fz", "yq", "wj", "gx", "pk", "b", "v")
+#: Classes of characters that are counted to rule pairs out: frequent letters, and digits, in which lines of one template differ.
+_LETTERS = ("e", "t", "a", "o", "i", "n", "s", "r", "h", "d", "l", "u", "c", "m", "g", "p", "05", "16", "27", "38", "49")
 
 
 def letter_counts(line: Column) -> Column:
-    """How often each class of letters occurs, modulo 8, in three bits of a number each."""
+    """How often each class of characters occurs, modulo 8, in three bits of a number each."""
     counts = []
     for i, letters in enumerate(_LETTERS):
         rest = reduce(lambda text, letter: F.replace(text, F.lit(letter), F.lit("")), letters, line)
@@ -111,6 +111,16 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
                   F.getbit(last.cast("long"), F.greatest(F.lit(0), F.least(ends, F.lit(63)))) == 1).otherwise(False)
 
 
+def _keys_by_length(make: Callable[[Column, int], Column], line: Column, edits: int, per_edit: int) -> Column:
+    """``make(line, e)`` for every number of edits e that a line may be apart from one of similar length.
+
+    The shorter line of a pair sets the number, so a line a little too long for e has those keys too.
+    """
+    size, none = F.length(line), F.array().cast("array<bigint>")
+    return F.concat(*[F.when((size >= e * per_edit) & ((size < (e + 1) * per_edit + e) | F.lit(e == edits)), make(line, e)).otherwise(none)
+                      for e in range(1, edits + 1)])
+
+
 def _shared_start(a: Column, b: Column) -> Column:
     """Number of characters that two different strings have in common at their start."""
     steps = F.array(*[F.lit(1 << i) for i in reversed(range(30))])
@@ -143,13 +153,15 @@ def _by_document(places: DataFrame, name: str) -> DataFrame:
     return stored(places.groupBy(*_ROW).agg(F.array_sort(F.collect_set("line_no")).alias("lines")), name)
 
 
-def remove_repeated_lines(docs: DataFrame, edits: int = 2, near_length: int = 30) -> DataFrame:
-    """Keep only the first of all lines that are equal or at most ``edits`` edits apart.
+def remove_repeated_lines(docs: DataFrame, edits: int = 2, per_edit: int = 15) -> DataFrame:
+    """Keep only the first of all lines that are equal or a few edits apart.
 
-    ``docs`` has doc_id and text; other columns are kept.  A line goes if an equal line comes
-    before it, in order of doc_id and place in the text, or if it has ``near_length`` characters
-    or more and the first of its kind comes after a line within ``edits`` edits of it.  Blank
-    lines neither count nor go, except in texts that lose other lines.
+    Two lines may be one edit apart for every ``per_edit`` characters of the shorter one, and
+    ``edits`` at most: a single letter makes another word of a short line, but a typing error of a
+    long one.  ``docs`` has doc_id and text; other columns are kept.  A line goes if an equal line
+    comes before it, in order of doc_id and place in the text, or if the first of its kind comes
+    after a line so few edits away.  Blank lines neither count nor go, except in texts that lose
+    other lines.
 
     Returns the columns of ``docs`` with the new text, one row per input row, and n_lines and
     n_removed (bigint) in place of columns of those names.  A null text stays null and has no
@@ -162,10 +174,11 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, near_length: int = 30
               .agg(F.min(F.struct(*_PLACE)).alias("first"), F.max(F.length("line")).alias("size")))
     firsts = stored(firsts.select("first.*", "size"), "first-lines")
 
-    distinct = _lines_at(keyed, _by_document(firsts.where(F.col("size") >= near_length), "lines-by-document"))
+    distinct = _lines_at(keyed, _by_document(firsts.where(F.col("size") >= per_edit), "lines-by-document"))
     place, line = F.struct(*_PLACE), F.col("line")
     keyed_lines = stored(distinct.select(place.alias("place"), letter_counts(line).alias("counts"),
-                                         segment_keys(line, edits).alias("keys"), probe_keys(line, edits).alias("probes")),
+                                         _keys_by_length(segment_keys, line, edits, per_edit).alias("keys"),
+                                         _keys_by_length(probe_keys, line, edits, per_edit).alias("probes")),
                          "line-keys")
     index = keyed_lines.select(F.col("place").alias("a"), F.col("counts").alias("counts_a"), F.explode("keys").alias("key"))
     probes = keyed_lines.select(F.col("place").alias("b"), F.col("counts").alias("counts_b"), F.explode("probes").alias("probe"))
@@ -178,9 +191,13 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, near_length: int = 30
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     compared = (pairs.join(texts.select(F.col("at").alias("a"), F.col("line").alias("line_a")), "a")
                 .join(texts.select(F.col("at").alias("b"), F.col("line").alias("line_b")), "b"))
+    allowed = F.least(F.lit(edits), F.floor(F.least(F.length("line_a"), F.length("line_b")) / per_edit))
+    compared = compared.withColumn("allowed", allowed)
     # Few bytes but much work: written in many parts, or Spark would compare all pairs in one task.
     compared = stored(without_shared_ends(compared.repartition(parts), "line_a", "line_b"), "pairs-with-texts")
-    near = compared.where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("b.*").distinct()
+    near = reduce(lambda x, y: x | y, [(F.col("allowed") == e) & within_edits(F.col("line_a"), F.col("line_b"), e)
+                                       for e in range(1, edits + 1)])
+    near = compared.where(near).select("b.*").distinct()
     left = _by_document(firsts.join(stored(near, "near-lines"), _PLACE, "left_anti"), "kept-lines")
 
     left = left.select(F.struct(*_ROW).alias("_row"), F.col("lines").alias("_kept"))

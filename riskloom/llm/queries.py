@@ -53,7 +53,7 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without the lines that came before, exactly or within two edits."""
+    """Documents without the lines that came before, exactly or with an edit for every 15 characters, two at most."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return lines.remove_repeated_lines(docs, edits=2)
 

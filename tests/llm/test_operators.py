@@ -106,6 +106,32 @@ def test_lines_within_two_edits_of_an_earlier_one_go(table):
     assert found[2]["n_removed"] == 2 and found[2]["n_words"] == "x"
 
 
+def test_near_lines_match_all_pairs(table, spark):
+    rng = random.Random(11)
+    made = []
+    for size in [*range(12, 34)] * 4:
+        made.append("".join(rng.choice("abcdefgh ijk") for _ in range(size)).strip() + "x")
+    made += [f"order {rng.randrange(10**5):05d} was sent on day {rng.randrange(30):02d}" for _ in range(120)]
+    for line in made[:80] * 2:
+        line = list(line)
+        for _ in range(rng.randrange(1, 4)):
+            at = rng.randrange(len(line))
+            line[at:at + rng.randrange(2)] = rng.choice(["", "Q", "7"])
+        made.append("".join(line).strip())
+    rng.shuffle(made)
+    docs = [(i, "\n".join(made[i * 8:i * 8 + 8])) for i in range(-(-len(made) // 8))]
+    first = {}
+    for at, line in enumerate(made):
+        first.setdefault(line, at)
+    pairs = [(a, b, min(2, min(len(a), len(b)) // 15)) for b in first for a in first if first[a] < first[b]]
+    near = spark.createDataFrame(pairs, "a string, b string, edits int").where("levenshtein(a, b) <= edits")
+    gone = {r["b"] for r in near.select("b").distinct().collect()}
+    found = _by_id(lines.remove_repeated_lines(table(docs)))
+    kept = [line for i, _ in docs for line in found[i]["text"].split("\n") if line]
+    assert kept == [line for at, line in enumerate(made) if first[line] == at and line not in gone]
+    assert any(len(line) < 30 for line in gone) and any(line.startswith("order") for line in gone)
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     base = rng.standard_normal((60, 16))
