@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import IMPACT_COLUMNS, VARIABLES
 from riskloom.functions.parse import month_start
+from riskloom.operators.orderstats import percentiles
 
 LATENESS_BUCKETS = (("hour", 3600.0), ("day", 86400.0), ("week", 7 * 86400.0), ("month", 30 * 86400.0),
                     ("later", None))
@@ -79,11 +80,10 @@ def describe_columns(df: DataFrame, columns, name: str = "measure") -> DataFrame
     """n, mean, sample std, min, exact quartiles (linear interpolation) and max per column."""
     structs = [F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias("x")) for c in columns]
     long = df.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
-    q = F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    g = long.groupBy(name).agg(F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
-                                F.min("x").alias("min"), q.alias("_q"), F.max("x").alias("max"))
-    return g.select(name, "n", "mean", "std", "min", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"),
-                    F.col("_q")[2].alias("q75"), "max")
+    g = long.groupBy(name).agg(F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"), F.min("x").alias("min"),
+                                F.max("x").alias("max"))
+    return g.join(percentiles(long, "x", (0.25, 0.5, 0.75), [name]), name).select(
+        name, "n", "mean", "std", "min", F.col("q")[0].alias("q25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q75"), "max")
 
 
 def impact_summary(incidents: DataFrame) -> DataFrame:
@@ -103,12 +103,14 @@ def dataset_profile(readings: DataFrame, exact: bool = True) -> DataFrame:
 
     ``exact`` uses the exact interpolated percentile; otherwise a bounded-error sketch.
     """
-    p95 = F.percentile("value", 0.95) if exact else F.percentile_approx("value", 0.95, 10000)
-    return readings.groupBy("variable").agg(
+    profile = readings.groupBy("variable").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
         F.min("value").alias("min"), F.max("value").alias("max"), F.avg("value").alias("mean"),
         F.count_distinct("entity").alias("n_entities"), F.count_distinct("station_code").alias("n_stations"),
-        p95.alias("p95"))
+        *([] if exact else [F.percentile_approx("value", 0.95, 10000).alias("p95")]))
+    if not exact:
+        return profile
+    return profile.join(percentiles(readings, "value", [0.95], ["variable"]).select("variable", F.col("q")[0].alias("p95")), "variable")
 
 
 def approx_reading_profile(readings: DataFrame, rsd: float = 0.02, accuracy: int = 10000) -> DataFrame:
@@ -192,10 +194,8 @@ def box_stats(enriched: DataFrame, k: int = 5, variables=VARIABLES) -> DataFrame
     structs = [F.struct(F.lit(v).alias("variable"), F.col(f"{v}_mean").alias("x")) for v in variables]
     long = (rows.select("incident_type", F.explode(F.array(*structs)).alias("s"))
             .select("incident_type", "s.*").filter(F.col("x").isNotNull()))
-    q = long.groupBy("incident_type", "variable").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    q = q.select("incident_type", "variable", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"))
+    q = percentiles(long, "x", (0.25, 0.5, 0.75), ["incident_type", "variable"])
+    q = q.select("incident_type", "variable", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     fences = q.withColumn("_lf", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
               .withColumn("_uf", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     j = long.join(fences.select("incident_type", "variable", "_lf", "_uf"), ["incident_type", "variable"])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import (ALERT_LEVELS, ALERT_WEIGHT_MARKOV, ALERT_WEIGHT_POSTERIOR, ODDS_EPS,
                              PREC_ANOMALY_WEIGHT, RARITY_WEIGHT, STATE_NAMES, STATE_QUANTILES)
+from riskloom.operators.orderstats import percentiles
 from riskloom.operators.spatial import TIERS
 
 N_STATES = len(STATE_NAMES)
@@ -44,10 +45,8 @@ def posterior(p, evidence=(("rarity", RARITY_WEIGHT), ("prec_z", PREC_ANOMALY_WE
 
 def state_thresholds(df: DataFrame, p: str = "p", quantiles=STATE_QUANTILES, group=()) -> DataFrame:
     """Exact interpolated percentiles of ``p`` (default 33rd and 66th) as lo and hi, with n."""
-    q = F.percentile(_num(p), F.array(*[F.lit(x) for x in quantiles]))
-    agg = [F.count(_num(p)).alias("n"), q.alias("_q")]
-    g = df.groupBy(*group).agg(*agg)
-    return g.select(*group, "n", F.col("_q")[0].alias("lo"), F.col("_q")[1].alias("hi"))
+    g = percentiles(df, _num(p), quantiles, group)
+    return g.select(*group, "n", F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi"))
 
 
 def approx_state_thresholds(df: DataFrame, p: str = "p", quantiles=STATE_QUANTILES, accuracy: int = 10000,
