@@ -7,6 +7,7 @@ several tables.  Only vectors that share a bucket are compared, by their exact c
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,20 @@ _BLOCK = 512
 _ROWS = 4096
 
 
+#: Signs of a bucket for up to half a million vectors; twice as many vectors get one sign more.
+_LEAST_BITS = 10
+
+
+def table_shape(count: int, min_cosine: float, missed: float) -> tuple[int, int]:
+    """Number of tables and of signs in each, so that buckets stay as large however many vectors there are.
+
+    At most the share ``missed`` of the pairs at exactly ``min_cosine`` has no bucket in common.
+    """
+    bits = min(30, max(_LEAST_BITS, math.ceil(math.log2(max(1, count) / _BLOCK))))
+    shared = (1 - math.acos(max(-1.0, min(1.0, min_cosine))) / math.pi) ** bits
+    return max(1, math.ceil(math.log(missed) / math.log1p(-min(shared, 1 - 1e-9)))), bits
+
+
 def _planes(dims: int, tables: int, bits: int) -> np.ndarray:
     return np.random.default_rng([dims, tables, bits]).standard_normal((dims, tables * bits))
 
@@ -126,7 +141,7 @@ def _compare(min_cosine: float, id_type: pa.DataType):
     return compare
 
 
-def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, tables: int = 24, bits: int = 10) -> DataFrame:
+def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, missed: float = 4e-4) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``min_cosine`` and group what is linked.
 
     ``vectors`` has vec_id, embedding (array of numbers) and label; other columns are ignored.
@@ -136,11 +151,12 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, tables: int = 24,
     a null or non-finite number; vectors of different lengths don't link.  Equal rows count as
     vectors of their own.
 
-    No link is below ``min_cosine``.  A pair at angle a shares a bucket of ``bits`` signs with
-    chance (1 - a / pi) ** bits in each table: with the defaults 99.96 % of the pairs at cosine
-    0.93 are found, and more of the closer ones.  Copies of a vector are compared once.  Large
+    No link is below ``min_cosine``.  A pair at angle a shares a bucket of b signs with chance
+    (1 - a / pi) ** b in each table.  Signs and tables grow with the number of vectors so that at most
+    the share ``missed`` of the pairs at ``min_cosine`` is not found, and less of the closer ones.  Copies of a vector are compared once.  Large
     buckets are split into blocks, and only counts and one link per vector leave a comparison.
     """
+    tables, bits = table_shape(vectors.count(), min_cosine, missed)
     signed = stored(_signed(vectors, tables, bits), "signed-vectors")
     unique = stored(signed.where("digest is not null").groupBy("digest").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("label").alias("label"),

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from riskloom.llm import (decontamination, language, lines, packing, personal_data, quality, simhash, substrings,
                           tokens, toxicity, vectors)
 from riskloom.llm.components import connected_components
+from riskloom.llm.samples import spread_passages
 
 ODD = [(1, None), (2, ""), (3, " \n\t "), (None, "a row without id"), (4, "one")]
 
@@ -151,6 +152,23 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i, _, _ in odd)
 
 
+def test_buckets_grow_in_number_and_not_in_size():
+    assert vectors.table_shape(10_000, 0.93, 4e-4) == (24, 10)
+    for count in (10**6, 10**9):
+        tables, bits = vectors.table_shape(count, 0.93, 4e-4)
+        assert count / 2**bits <= 512 and (1 - (1 - np.arccos(0.93) / np.pi) ** bits) ** tables <= 4e-4
+    assert vectors.table_shape(0, 1.0, 4e-4) == (1, 10)
+
+
+def test_passages_for_training_come_from_the_whole_text(spark):
+    text = "".join(f"{i:05d}" for i in range(20_000))
+    row = spark.createDataFrame([(text, "short")], "a string, b string").select(
+        spread_passages(F.col("a"), 1600).alias("a"), spread_passages(F.col("b"), 1600).alias("b")).first()
+    passages = row["a"].split("\n")
+    assert row["b"] == "short" and len(passages) == 16 and all(len(p) == 100 and p in text for p in passages)
+    assert text.startswith(passages[0]) and text.endswith(passages[-1])
+
+
 def test_pieces_hold_the_tokenizer_ids_and_fill_sequences(table):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ["It's  two  spaces\n\n\nand lines    x", "déjà vu 1234!", "naïve\tend \n", None, "", "日本語 テキスト です", *_texts(7, 40, 90)]
