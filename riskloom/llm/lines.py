@@ -55,26 +55,35 @@ def probe_keys(line: Column, edits: int) -> Column:
                         for move in range(max(-i, less - edits + i), min(i, less + edits - i) + 1)], edits)
 
 
-#: Classes of characters that are counted to rule pairs out: frequent letters, and digits, in which lines of one template differ.
-_LETTERS = ("e", "t", "a", "o", "i", "n", "s", "r", "h", "d", "l", "u", "c", "m", "g", "p", "05", "16", "27", "38", "49")
+#: Classes of characters that are counted to rule pairs out, frequent ones first; rare letters share one with digits.
+_CLASSES = ("e", "t", "a", "o", "i", "n", "s", "r", "h", "d", "l", "u", "c", "m", "fz05", "yq16", "wj27", "gx38", "pk49", "bv")
 
 
 def letter_counts(line: Column) -> Column:
-    """How often each class of characters occurs, modulo 8, in three bits of a number each."""
-    counts = []
-    for i, letters in enumerate(_LETTERS):
-        rest = reduce(lambda text, letter: F.replace(text, F.lit(letter), F.lit("")), letters, line)
-        counts.append(F.shiftleft(((F.octet_length(line) - F.octet_length(rest)) % 8).cast("long"), 3 * i))
-    return reduce(lambda a, b: a + b, counts)
+    """How often each class of characters occurs: the length of what is left of a line without the
+    classes before it, and without all, modulo 8, in three bits of a number each."""
+    classes = F.array(*[F.array(*[F.lit(chars[i:i + 1]) for i in range(4)]) for chars in _CLASSES])
+
+    def noted(state: Column) -> Column:
+        return F.shiftleft(state["sizes"], 3) + F.octet_length(state["rest"]) % 8
+
+    def without(state: Column, chars: Column) -> Column:
+        rest = reduce(lambda text, i: F.replace(text, chars[i], F.lit("")), range(4), state["rest"])
+        return F.struct(rest.alias("rest"), noted(state).alias("sizes"))
+
+    return F.aggregate(classes, F.struct(line.alias("rest"), F.lit(0).cast("long").alias("sizes")), without, noted)
 
 
 def counts_allow(a: Column, b: Column, edits: int) -> Column:
     """Whether two lines can be within ``edits`` edits: each changes two of the counts by one at most."""
+    def count(sizes: Column, i: int) -> Column:
+        return F.shiftright(sizes, 3 * i + 3) - F.shiftright(sizes, 3 * i)
+
     def apart(i: int) -> Column:
-        change = (F.shiftright(a, 3 * i) - F.shiftright(b, 3 * i)).bitwiseAND(F.lit(7))
+        change = (count(a, i) - count(b, i)).bitwiseAND(F.lit(7))
         return F.least(change, 8 - change)
 
-    return reduce(lambda x, y: x + y, [apart(i) for i in range(len(_LETTERS))]) <= 2 * edits
+    return reduce(lambda x, y: x + y, [apart(i) for i in range(len(_CLASSES))]) <= 2 * edits
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
