@@ -29,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove lines that came before, exactly or within two edits; every document stays, if only empty."""
+    """Remove lines that came before, exactly or with an edit for every 15 characters, two at most; every document stays, if only empty."""
     left = lines.remove_repeated_lines(docs, edits=2).select(docs.columns)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
