@@ -129,30 +129,42 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
         size *= 2
 
 
+def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) of every ``width`` consecutive values, by doubling."""
+    size = 1
+    while size * 2 <= width:
+        values = pick(values[:-size], values[size:])
+        size *= 2
+    return pick(values[:len(values) - (width - size)], values[width - size:])
+
+
 class Windows:
-    """The windows of one length in a slice of texts, each seen as two runs of half its length.
+    """The windows of one length in a slice of texts, seen through shorter runs of words in them.
 
     Winnowing keeps the smallest run of every window, so two texts that share a window share
-    a kept run.
+    a kept run.  Runs have half the length of a window unless ``run`` says otherwise.
     """
 
-    def __init__(self, words: Words, length: int):
-        self.run = (length + 1) // 2
+    def __init__(self, words: Words, length: int, run: int | None = None):
+        self.run = run or (length + 1) // 2
         self.shift = length - self.run
         self.runs = run_hashes(words.hash, self.run)
         self.valid = words.room()[:max(0, len(words.hash) - length + 1)] >= length
 
-    def kept(self) -> np.ndarray:
-        """Positions of runs that are the smallest of some window."""
+    def kept(self, starts: np.ndarray | None = None) -> np.ndarray:
+        """Positions of runs that are the smallest of some window, or of one of those at ``starts``."""
         count = len(self.valid)
-        low = self.runs[:count].copy()
-        for i in range(1, self.shift + 1):
-            np.minimum(low, self.runs[i:i + count], out=low)
-        low[~self.valid] = 0
-        high = np.zeros(len(self.runs), dtype=np.uint64)
-        for i in range(self.shift + 1):
-            np.maximum(high[i:i + count], low, out=high[i:i + count])
-        return np.flatnonzero((high == self.runs) & (high > 0))
+        if not count:
+            return np.empty(0, dtype=np.int64)
+        wanted = self.valid
+        if starts is not None:
+            wanted = np.zeros(count, dtype=bool)
+            wanted[starts] = True
+        low = _sliding(np.minimum, self.runs[:count + self.shift], self.shift + 1)
+        padded = np.zeros(count + 2 * self.shift, dtype=np.uint64)
+        padded[self.shift:self.shift + count][wanted] = low[wanted]
+        high = _sliding(np.maximum, padded, self.shift + 1)
+        return np.flatnonzero((high == self.runs[:count + self.shift]) & (high > 0))
 
     def around(self, runs: np.ndarray) -> np.ndarray:
         """Starts of the windows that hold one of the given runs."""

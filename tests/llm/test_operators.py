@@ -71,18 +71,24 @@ def test_fingerprint_groups_match_all_pairs(table):
     assert found[900]["fingerprint"] == 0
 
 
-def test_repeated_windows_are_removed_from_later_documents(table):
+def test_runs_double_up_to_half_a_window():
+    assert substrings.run_lengths(50, 12) == [13, 25] and substrings.run_lengths(50, 3) == [4, 7, 13, 25]
+    assert substrings.run_lengths(9, 2) == [2, 3, 5] and substrings.run_lengths(8, 12) == [4]
+
+
+@pytest.mark.parametrize("window,shortest", [(8, 12), (8, 2), (9, 2), (13, 3)])
+def test_repeated_windows_are_removed_from_later_documents(table, window, shortest):
     base = _texts(4, 12, words=80, vocabulary=9)
     docs = [(i, t) for i, t in enumerate(base + base[3:6] + [a + " " + b for a, b in zip(base, base[4:])])] + [(90, None), (None, base[0])]
-    found = _by_id(substrings.remove_repeats(table(docs), window=8))
+    found = _by_id(substrings.remove_repeats(table(docs), window, shortest))
     first = {}
     for doc_id, text in docs[:-1]:
         words = (text or "").split()
-        for i in range(len(words) - 7):
-            first.setdefault(tuple(words[i:i + 8]), doc_id)
+        for i in range(len(words) - window + 1):
+            first.setdefault(tuple(words[i:i + window]), doc_id)
     for doc_id, text in docs[:-1]:
         words = (text or "").split()
-        gone = {j for i in range(len(words) - 7) if first[tuple(words[i:i + 8])] < doc_id for j in range(i, i + 8)}
+        gone = {j for i in range(len(words) - window + 1) if first[tuple(words[i:i + window])] < doc_id for j in range(i, i + window)}
         assert found[doc_id]["kept"] == " ".join(w for i, w in enumerate(words) if i not in gone)
         assert found[doc_id]["n_removed"] == len(gone)
     assert found[None]["n_removed"] == 0
