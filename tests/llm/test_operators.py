@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -207,6 +208,34 @@ def test_personal_data_has_strict_spans_and_positions(table):
     assert all(found[i]["spans"] == [] for i in (1, 2, 3, 4, 6, None))
 
 
+def _luhn(digits):
+    return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def _plain_spans(text):
+    """Strict forms by plain patterns: leftmost matches that pass the check of their kind."""
+    def digits(value):
+        return re.sub("[^0-9]", "", value)
+
+    forms = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(part) <= 255 for part in v.split("."))),
+             (r"[0-9]([ -]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and _luhn(digits(v))),
+             (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15)]
+    return sorted((m.start(), kind, m.end()) for kind, (form, passes) in enumerate(forms)
+                  for m in re.finditer(form, text) if passes(m[0]))
+
+
+def test_strict_spans_match_plain_patterns_on_random_strings(table):
+    rng = random.Random(12)
+    # Made-up fragments of addresses and numbers, joined at random.
+    bits = ["a", "é", "b9", "@", ".", "-", " ", "+", "(", ")", "%", ",", "7", "41", "10.0.0.7", "4111 1111 1111 1111", "x@y.zz", "+1 551 555 0826", "255"]
+    docs = [(i, "".join(rng.choice(bits) for _ in range(rng.randrange(40)))) for i in range(3000)]
+    docs.append((9999, " x ".join(f"{i}.{i % 300}.1.2" for i in range(30_000))))
+    found = _by_id(personal_data.find_personal_data(table(docs)))
+    for i, text in docs:
+        assert [tuple(span) for span in found[i]["base"]] == _plain_spans(text), text[:200]
+
+
 @pytest.fixture
 def labelled(spark):
     rng = random.Random(8)
