@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_matches
-from riskloom.plans import explore, explore_sql, incremental, incremental_sql, modeling, modeling_sql, prepare, \
+from riskloom.plans import explore, explore_sql, guidance, guidance_sql, incremental, incremental_sql, modeling, modeling_sql, prepare, \
     prepare_sql, sensors_sql
 
 CASES = [
@@ -15,6 +15,9 @@ CASES = [
     (explore.station_health, sensors_sql.STATION_HEALTH_SQL),
     (explore.antecedent_rain, sensors_sql.ANTECEDENT_RAIN_SQL),
     (explore.point_in_time_panel, sensors_sql.POINT_IN_TIME_PANEL_SQL),
+    (guidance.neighbour_check, guidance_sql.NEIGHBOUR_CHECK_SQL),
+    (guidance.rain_triggers, guidance_sql.RAIN_TRIGGERS_SQL),
+    (guidance.feature_drift, guidance_sql.FEATURE_DRIFT_SQL),
     (explore.covered_entities, explore_sql.COVERED_ENTITIES_SQL),
     (explore.uncovered_entities, explore_sql.UNCOVERED_ENTITIES_SQL),
     (prepare.normalize_keys, prepare_sql.NORMALIZE_KEYS_SQL),
