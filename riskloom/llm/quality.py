@@ -7,6 +7,7 @@ falls below zero, which the true risk can't, training steps back (non-negative r
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -110,6 +111,17 @@ def _features(texts: list[str]) -> np.ndarray:
     return np.concatenate([text_features(data, offsets) for _, _, data, offsets in text_slices(pa.array(texts, pa.string()))])
 
 
+def _unmarked(texts: list[str], marks: list[int], totals: dict[int, int]) -> list[str]:
+    """Labelled texts in their true shares, to stand for a mixture without labels."""
+    count, taken, mixture = Counter(marks), Counter(), []
+    rate = min((count[mark] / totals[mark] for mark in count), default=0)
+    for text, mark in zip(texts, marks):
+        if taken[mark] < max(1, round(rate * totals[mark])):
+            taken[mark] += 1
+            mixture.append(text)
+    return mixture
+
+
 def score_quality(docs: DataFrame, learn_from: DataFrame, labels: DataFrame, per_label: int = 3000) -> DataFrame:
     """Chance that each whole text is of good quality.
 
@@ -118,13 +130,15 @@ def score_quality(docs: DataFrame, learn_from: DataFrame, labels: DataFrame, per
     without a label; the share of good text among labelled rows is the prior.  Labelled rows of
     both kinds only set the scale of the score.
 
+    Where every text has a label, labelled ones in their true shares take the place of those without.
+
     Returns doc_id and score (0 to 1), one row per input row; null counts as an empty text.  If
-    there is no good text or no unlabelled one to learn from, every score is the prior, or 0.5
-    without labels.
+    there is no good text to learn from, every score is the prior, or 0.5 without labels.
     """
     texts, good, totals = labelled_sample(learn_from, labels, per_label, 20_000)
     unknown = learn_from.join(labels.where("label is not null"), "doc_id", "left_anti").select("doc_id", F.lit(-1).alias("label"))
     unlabelled, _, _ = labelled_sample(learn_from, unknown, per_label, 20_000)
+    unlabelled = unlabelled or _unmarked(texts, good, totals)
     prior = totals.get(1, 0) / sum(totals.values()) if totals else 0.5
     if not unlabelled or not any(good):
         return docs.select("doc_id", F.lit(float(prior)).alias("score"))

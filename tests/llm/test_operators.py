@@ -267,6 +267,12 @@ def test_classifiers_on_held_out_texts(labelled, table):
     assert quality.score_quality(odd, learn, labels).count() == toxicity.score_toxicity(odd, labelled, labels).count() == 5
 
 
+def test_quality_is_learned_where_every_text_has_a_label(labelled):
+    learn = labelled.where("doc_id % 5 <> 0")
+    labels = learn.select("doc_id", F.col("good").alias("label"))
+    assert _right(quality.score_quality(labelled, learn, labels), labelled, "good") > 0.95
+
+
 def test_toxic_texts_of_a_less_frequent_language_are_found(spark):
     rng = random.Random(9)
     # Made up: ordinary words of both languages, and two words of each that stand for insults.
