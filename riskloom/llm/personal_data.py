@@ -147,36 +147,34 @@ def _candidates(text: Column) -> Column:
     return F.flatten(F.array_compact(F.array(*[F.when(worth, proposed(*form)) for form, worth in has.items()])))
 
 
-def _judged(found: DataFrame, sample: int) -> DataFrame | None:
+def _judged(found: DataFrame) -> DataFrame | None:
     """Spans in other forms that the trees accept, by row; None if there is nothing to learn from.
 
-    The trees learn from about ``sample`` proposals of strict form.  The cut is the lowest score
-    above that of 99 in 100 failed proposals, and at least one half.
+    The trees learn from every proposal of strict form.  Proposals that look the same to them are one
+    training row with their number as weight, and sure and failed ones weigh the same in all.  The cut
+    is the lowest score above that of 99 in 100 failed proposals, and at least one half.
     """
     strict = found.select(F.explode("candidates").alias("c")).where("c.strict")
-    counts = {r["sure"]: r["n"] for r in strict.groupBy("c.sure").agg(F.count("*").alias("n")).collect()}
+    seen = stored(strict.groupBy("c.features", "c.sure").agg(F.count("*").alias("n")), "span-looks")
+    counts = {r["sure"]: r["n"] for r in seen.groupBy("sure").agg(F.sum("n").alias("n")).collect()}
     if len(counts) < 2:
         return None
-    share = {sure: min(1.0, sample / 2 / n) for sure, n in counts.items()}
-    picked = F.pmod(F.xxhash64("c"), F.lit(1 << 20)) < F.when(F.col("c.sure"), share[True]).otherwise(share[False]) * (1 << 20)
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="vector")
 
-    def spread(rows: DataFrame) -> DataFrame:
-        return assembler.transform(rows.select("*", *[F.col("c.features")[i].alias(name) for i, name in enumerate(_FEATURES)]))
+    def spread(rows: DataFrame, features: str) -> DataFrame:
+        return assembler.transform(rows.select("*", *[F.col(features)[i].alias(name) for i, name in enumerate(_FEATURES)]))
 
-    training = stored(strict.where(picked).limit(2 * sample).select("c"), "span-sample").coalesce(1)
-    training = spread(training).select("vector", F.col("c.sure").cast("double").alias("label")).cache()
-    model = GBTClassifier(featuresCol="vector", maxIter=8, maxDepth=4, seed=7).fit(training)
+    weight = F.col("n") * F.when(F.col("sure"), 1 / counts[True]).otherwise(1 / counts[False]) * sum(counts.values()) / 2
+    training = spread(seen, "features").select("vector", "n", F.col("sure").cast("double").alias("label"), weight.alias("weight"))
+    model = GBTClassifier(featuresCol="vector", weightCol="weight", maxIter=8, maxDepth=4, seed=7).fit(training)
     chance = vector_to_array("probability")[1]
-    scored = model.transform(training)
-    cut = scored.where("label = 0").agg(F.percentile_approx(chance, 0.99, 1000)).first()[0]
-    training.unpersist()
-    others = spread(found.select("doc_id", "text_key", F.explode("candidates").alias("c")).where("not c.strict"))
-    return (model.transform(others).where(chance > max(0.5, cut or 0.5)).groupBy("doc_id", "text_key")
+    cut = model.transform(training).where("label = 0").agg(F.percentile(chance, 0.99, F.col("n"))).first()[0]
+    others = spread(found.select("doc_id", "text_key", F.explode("candidates").alias("c")).where("not c.strict"), "c.features")
+    return (model.transform(others).where(chance > max(0.5, cut)).groupBy("doc_id", "text_key")
             .agg(F.collect_set(F.struct("c.start", "c.kind", "c.end")).alias("more")))
 
 
-def find_personal_data(docs: DataFrame, sample: int = 10_000) -> DataFrame:
+def find_personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data in every text.
 
     ``docs`` has doc_id and text; other columns are ignored.  Returns doc_id, base and spans, one
@@ -191,7 +189,7 @@ def find_personal_data(docs: DataFrame, sample: int = 10_000) -> DataFrame:
     base = F.array_sort(F.transform(F.filter("candidates", lambda c: c["sure"]),
                                     lambda c: F.struct(c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end"))))
     rows = found.select("doc_id", "text_key", base.alias("base"))
-    judged = _judged(found, sample)
+    judged = _judged(found)
     if judged is None:
         return rows.select("doc_id", "base", F.col("base").alias("spans"))
     rows = rows.join(stored(judged, "judged-spans"), ["doc_id", "text_key"], "left")

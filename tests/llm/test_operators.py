@@ -199,6 +199,23 @@ def test_the_fullest_combination_is_found():
     assert packing.fullest_combination({10: 3}, 16) == {10: 1}
 
 
+def test_added_spans_are_learned_from_every_proposal(table, monkeypatch):
+    learned = []
+
+    class Recording(personal_data.GBTClassifier):
+        def fit(self, rows, params=None):
+            learned.append(rows.agg(F.sum("weight")).first()[0])
+            return super().fit(rows, params)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Recording)
+    # Made-up addresses: half of them are no IP addresses, as their parts are too large.
+    text = ", ".join(f"10.0.{i}.7, 10.0.{i}.777" for i in range(200))
+    found = personal_data.find_personal_data(table([(i, text) for i in range(100)]))
+    assert {len(r.base) for r in found.collect()} == {200}
+    # A text has 400 proposed addresses, and 980 numbers of two digits or more that might be cards.
+    assert learned == [pytest.approx(138_000)]
+
+
 def test_personal_data_has_strict_spans_and_positions(table):
     text = "é jo.8@mail.example.com, +1 (551) 555-0826; 4111 1111 1111 1111 but not 4111111111111112 or 300.1.1.1 at 10.0.0.7."
     docs = [(5, text), (6, "1 " * 30_000 + "a." * 30_000), *ODD]
