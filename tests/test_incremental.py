@@ -134,3 +134,12 @@ def test_quarantine_holds_a_bad_row_once_after_two_runs(spark, sf0001):
         feeds.reading_upsert(spark, sf0001, out)
         sizes.append(spark.read.parquet(f"{out}/quarantine").count())
     assert sizes[0] == sizes[1] > 0
+
+
+@pytest.mark.parametrize("job", [feeds.reading_stream_monthly, feeds.stream_anomaly_flags])
+def test_waiting_files_are_merged_in_two_batches_however_many_they_are(spark, job):
+    data = _feed_folder(spark, [[_reading("GIRON", str(day), day, 1)] for day in range(1, 8)])
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert job(spark, data, out).count() == (1 if job is feeds.reading_stream_monthly else 7)
+    progress, = (name for name in os.listdir(out) if name.startswith("_progress"))
+    assert len([name for name in os.listdir(f"{out}/{progress}/commits") if name.isdigit()]) == 2
