@@ -14,7 +14,7 @@ from riskloom.operators import cleaning, panel
 from riskloom.operators.anomalies import anomaly_rate as _anomaly_rate
 from riskloom.operators.anomalies import flag_anomalies
 from riskloom.operators.scope import extract_yearly as extract
-from riskloom.operators.stats import entity_stats_from_wide, region_stats_from_wide
+from riskloom.operators.stats import entity_stats_from_wide, monthly_wide, region_stats_from_wide
 from riskloom.plans.inputs import Feeds
 from riskloom.session import work_dir
 from riskloom.sources import feeds as feed_io
@@ -113,11 +113,13 @@ def prepare_tables(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out_dir = out_dir or work_dir(spark, "prepared")
     f = Feeds(spark, data_dir)
     f.incidents.write.mode("overwrite").parquet(os.path.join(out_dir, "incidents"))
-    flag_anomalies(f.readings).write.mode("overwrite").partitionBy("variable").parquet(
-        os.path.join(out_dir, "readings"))
+    flagged, readings_path = flag_anomalies(f.readings), os.path.join(out_dir, "readings")
+    flagged.write.mode("overwrite").partitionBy("variable").parquet(readings_path)
     cleaning.reading_drop_counts(f.scoped_readings).write.mode("overwrite").parquet(os.path.join(out_dir, "dropped"))
     wide_path = os.path.join(out_dir, "monthly_wide")
-    f.monthly_wide.write.mode("overwrite").parquet(wide_path)
+    # The written readings are typed already, so the statistics need not parse the feeds again.
+    readings = spark.read.schema(flagged.schema).parquet(readings_path)
+    monthly_wide(readings, f.variables).write.mode("overwrite").parquet(wide_path)
     wide = spark.read.parquet(wide_path)
     ent, reg = entity_stats_from_wide(wide, f.variables), region_stats_from_wide(wide, f.variables)
     for stats, name in ((ent, "entity_stats"), (reg, "region_stats")):
