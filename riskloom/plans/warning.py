@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import clustering, metrics, models, resampling, risk
 from riskloom.operators import modelrows as mr
 from riskloom.operators.profiling import histogram
-from riskloom.plans.learning import KEYS, Learning, _all_scores, _forecasts, _train_profiles, evaluate_scores
+from riskloom.plans.learning import KEYS, Learning, _forecasts, _train_profiles, evaluate_models
 from riskloom.plans.modeling import ModelInputs
 from riskloom.plans.prepare import prepare_tables
 from riskloom.session import work_dir
@@ -94,7 +94,7 @@ def train(spark: SparkSession, data_dir: str, out: str, sizes: dict[str, dict] |
     extended = _with_extras(lrn.matrix, gated, clusters).checkpoint()
     lrn.matrix = extended.select(*KEYS, "label", "features")
     # Classifiers, tuned on validation rows and ranked on test rows.
-    ranked = models.rank_models(evaluate_scores(_all_scores(lrn).checkpoint())).checkpoint()
+    ranked = models.rank_models(evaluate_models(lrn)).checkpoint()
     ranked.write.mode("overwrite").parquet(os.path.join(out, "classifiers"))
     best = ranked.filter("best").first()["model"]
     parts.save("classifier", lrn.classifier(best))
