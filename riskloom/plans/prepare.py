@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.config import FIRST_YEAR, LAST_YEAR, VARIABLES
 from riskloom.operators import cleaning, panel
 from riskloom.operators.anomalies import anomaly_rate as _anomaly_rate
-from riskloom.operators.anomalies import flag_anomalies
+from riskloom.operators.anomalies import flag_spelled_anomalies
 from riskloom.operators.scope import extract_yearly as extract
 from riskloom.operators.stats import entity_stats_from_wide, monthly_wide, region_stats_from_wide
 from riskloom.plans.inputs import Feeds
@@ -93,13 +93,13 @@ def monthly_region_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean reading with its entity mean, std, z and anomaly flag."""
-    flagged = flag_anomalies(Feeds(spark, data_dir).readings)
+    flagged = flag_spelled_anomalies(Feeds(spark, data_dir).spelled_readings)
     return flagged.select("variable", "station_code", "ts", "value", "entity", "entity_mean", "entity_std", "z",
                           "is_anomaly")
 
 
 def anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _anomaly_rate(flag_anomalies(Feeds(spark, data_dir).readings))
+    return _anomaly_rate(flag_spelled_anomalies(Feeds(spark, data_dir).spelled_readings))
 
 
 def prepare_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -113,7 +113,7 @@ def prepare_tables(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out_dir = out_dir or work_dir(spark, "prepared")
     f = Feeds(spark, data_dir)
     f.incidents.write.mode("overwrite").parquet(os.path.join(out_dir, "incidents"))
-    flagged, readings_path = flag_anomalies(f.readings), os.path.join(out_dir, "readings")
+    flagged, readings_path = flag_spelled_anomalies(f.spelled_readings), os.path.join(out_dir, "readings")
     flagged.write.mode("overwrite").partitionBy("variable").parquet(readings_path)
     cleaning.reading_drop_counts(f.scoped_readings).write.mode("overwrite").parquet(os.path.join(out_dir, "dropped"))
     wide_path = os.path.join(out_dir, "monthly_wide")
