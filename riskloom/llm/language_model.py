@@ -1,18 +1,19 @@
 """Score texts with a hierarchical Pitman-Yor language model over all training text.
 
-A word is drawn in the restaurant of its context: the last two bytes of the word before it, as word
-endings tell language and kind of word.  Restaurants of the same last byte share a parent, and all
-share the root.  Customers are words, tables are the draws passed on to the parent.
-
-Words are dealt to buckets by hash.  A bucket holds everything about its words at all three levels, so
-Gibbs sampling runs inside it; buckets only exchange how many tables each restaurant has.  There are at
-most 65,536 + 256 + 1 restaurants, however large the corpus is.  With a discount of 1/2 the number of
-tables of a dish has a simple full conditional, so a sweep reseats all customers of a dish at once.
+A word is drawn in the restaurant of its context, the whole word before it.  All these restaurants share a
+parent, the root.  Customers are words, tables are the draws passed on to the parent.
+
+Words are dealt to buckets by hash.  A bucket holds everything about its words in all contexts, so Gibbs
+sampling runs inside it.  There are as many restaurants as different words, each spread over many buckets:
+between the rounds of sampling a shuffle adds up how many tables each has.  With a discount of 1/2 the number
+of tables of a dish has a simple full conditional, so a sweep reseats all customers of a dish at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.store import stored
-from riskloom.llm.words import SPACED, Words, text_slices
+from riskloom.llm.words import SPACED, Words, join_runs, mix, text_slices
 
 _DISCOUNT = 0.5
 _STRENGTH = 1.0
-#: Codes of restaurants: contexts of two bytes, then of one byte, then the root.
-_ONE, _ROOT, _CODES = 1 << 16, (1 << 16) + 256, (1 << 16) + 257
-#: Hash of the end of a text, which counts as a word.
-_END = np.uint64(0x9B97A5F3C1D8E642)
+#: Words are known by 48 bits of their hash, contexts by 40; the first 16 tell the bucket.
+_WORD_BITS, _CONTEXT_BITS, _BUCKET_BITS = ~np.uint64(0xFFFF), ~np.uint64(0xFFFFFF), np.uint64(0xFFFF << 48)
+#: Hash of the end of a text, which counts as a word.  It is the context of the first word of the next text.
+_END = np.uint64(0x9B97A5F3C1000000)
 #: Tokens gathered before they are passed on, and bytes of text for each bucket.
-_BATCH_TOKENS, _BUCKET_BYTES = 1 << 21, 1 << 25
+_BATCH_TOKENS, _BUCKET_BYTES = 1 << 21, 1 << 24
+#: What is known about a bucket, in rows: its cells, its seats, or numbers by context for one part of the contexts.
+_PIECES = "bucket int, part int, words binary, contexts binary, numbers binary"
+_CELLS, _SEATS = -2, -1
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -44,41 +48,46 @@ def unpack(data: bytes, dtype) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
 
 
-def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, keys, rows) of the tokens in slices of a text column.
-
-    A key holds 48 bits of the word's hash, the last byte of the word before it and the byte before that.
-    """
+def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, words, contexts, rows) of the tokens in slices of a text column; a context is the word before."""
     for first, end, data, offsets in text_slices(column):
         words = Words(data, offsets, SPACED, lower=True)
-        last = data[words.end - 1].astype(np.uint64)
-        second = np.where(words.end - words.start > 1, data[words.end - 2], 0).astype(np.uint64)
-        last, second = (b + 32 * ((b >= 65) & (b <= 90)).astype(np.uint64) for b in (last, second))
-        told = np.append(last << np.uint64(8) | second, np.uint64(0))
         rows, texts = words.rows(), np.arange(end - first)
+        told = np.append(words.hash & _WORD_BITS, _END)
+        filled = np.diff(words.first) > 0
         before = np.arange(len(rows)) - 1
-        before[words.first[:-1][np.diff(words.first) > 0]] = -1
-        final = np.where(np.diff(words.first) > 0, words.first[1:] - 1, -1)
-        hashes = np.concatenate([words.hash, np.full(len(texts), _END)])
-        keys = hashes & ~np.uint64(0xFFFF) | told[np.concatenate([before, final])]
-        yield first, keys, np.concatenate([rows, texts])
+        before[words.first[:-1][filled]] = -1
+        final = np.where(filled, words.first[1:] - 1, -1)
+        yield (first, np.concatenate([told[:-1], np.full(len(texts), _END)]), told[np.concatenate([before, final])] & _CONTEXT_BITS,
+               np.concatenate([rows, texts]))
+
 
+def pair_keys(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """One number for each word in its context: 16 bits of the word, so that its contexts lie close, and 48 of both."""
+    return words & _BUCKET_BITS | mix(join_runs(contexts, words, 1)) >> np.uint64(16)
+
+
+def _joined(found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """The arrays of a list end to end; the list is emptied, so that they aren't held twice."""
+    out = tuple(map(np.concatenate, zip(*found)))
+    found.clear()
+    return out
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(number of the first text, keys, texts counted from there) for some millions of tokens at a time."""
-    start, keys, places, held = None, [], [], 0
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(number of the first text, words, contexts, texts counted from there) for some millions of tokens at a time."""
+    start, found, held = None, [], 0
     for batch in batches:
         numbers = batch.column("number").to_numpy()
-        for first, own, rows in _tokens(batch.column("text")):
+        for first, words, contexts, rows in _tokens(batch.column("text")):
             start = numbers[first] if start is None else start
-            keys.append(own)
-            places.append(rows + (numbers[first] - start))
-            held += len(own)
+            found.append((words, contexts, (rows + (numbers[first] - start)).astype(np.uint32)))
+            held += len(words)
             if held >= _BATCH_TOKENS:
-                yield int(start), np.concatenate(keys), np.concatenate(places)
-                start, keys, places, held = None, [], [], 0
+                yield int(start), *_joined(found)
+                start, held = None, 0
     if held:
-        yield int(start), np.concatenate(keys), np.concatenate(places)
+        yield int(start), *_joined(found)
 
 
 def _by_bucket(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
@@ -122,159 +131,168 @@ def draw_tables(customers: np.ndarray, weight: np.ndarray, growth: np.ndarray, r
     return tables
 
 
-class Bucket:
-    """Counts and seating of the words of one bucket: cells (word, context), their parents, and words."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        self.keys, self.counts = keys, counts.astype(np.int64)
-        self.first_pair = np.flatnonzero(np.append(True, np.diff(keys >> np.uint64(8)) > 0))
-        self.pairs = keys[self.first_pair] >> np.uint64(8)
-        self.first_word = np.flatnonzero(np.append(True, np.diff(self.pairs >> np.uint64(8)) > 0))
-        self.words = self.pairs[self.first_word] >> np.uint64(8)
-        self.pair_of = np.repeat(np.arange(len(self.pairs)), np.diff(np.append(self.first_pair, len(keys))))
-        self.word_of = np.repeat(np.arange(len(self.words)), np.diff(np.append(self.first_word, len(self.pairs))))
-        self.contexts = (keys & np.uint64(0xFFFF)).astype(np.int64)
-        self.endings = (self.pairs & np.uint64(0xFF)).astype(np.int64)
-        self.seats = [np.ones(len(x), dtype=np.int64) for x in (keys, self.pairs, self.words)]
-
-    def customers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Customers of cells, pairs and words under the present seating."""
-        return self.counts, np.add.reduceat(self.seats[0], self.first_pair), np.add.reduceat(self.seats[1], self.first_word)
-
-    def tables(self) -> np.ndarray:
-        """Tables by restaurant."""
-        out = np.bincount(self.contexts, self.seats[0], _CODES)
-        out[_ONE:_ROOT] = np.bincount(self.endings, self.seats[1], 256)
-        out[_ROOT] = self.seats[2].sum()
-        return out.astype(np.int64)
-
-    def sweep(self, model: "Totals", rng: np.random.Generator) -> None:
-        """Reseat all dishes, given all other tables: cells first, then their parents, then words."""
-        cells, pairs, words = self.customers()
-        root = model.predict(words, self.seats[2], np.full(len(words), _ROOT), model.base)
-        above = model.predict(pairs, self.seats[1], self.endings + _ONE, root[self.word_of])
-        for level, codes, chance in ((0, self.contexts, above[self.pair_of]), (1, self.endings + _ONE, root[self.word_of]),
-                                     (2, np.full(len(words), _ROOT), np.full(len(words), model.base))):
-            others = model.tables[codes] - self.seats[level]
-            weight = (_STRENGTH + _DISCOUNT * np.maximum(others, 0)) * chance
-            self.seats[level] = draw_tables(self.customers()[level], weight, _DISCOUNT * chance, rng)
-
-
-class Totals:
-    """Customers and tables of every restaurant, and the chance of a word nobody has seen."""
-
-    def __init__(self, customers: np.ndarray, tables: np.ndarray, vocabulary: int):
-        self.tables, self.base = tables, 1 / (vocabulary + 1)
-        self.customers = customers.copy()
-        self.customers[_ONE:_ROOT] = tables[:_ONE].reshape(256, 256).sum(axis=1)
-        self.customers[_ROOT] = tables[_ONE:_ROOT].sum()
-
-    def predict(self, customers, tables, codes, parent):
-        """Chance of a dish in its restaurant."""
-        passed = (_STRENGTH + _DISCOUNT * self.tables[codes]) * parent
-        return (customers - _DISCOUNT * tables + passed) / (self.customers[codes] + _STRENGTH)
-
-
-def _summed(rows: DataFrame, column: str) -> np.ndarray:
-    """Totals by restaurant code over all buckets; at most one row a restaurant leaves the executors."""
-    found = rows.select(F.explode(column).alias("v")).groupBy("v.code").agg(F.sum("v.n").alias("n")).collect()
-    out = np.zeros(_CODES, dtype=np.int64)
-    for r in found:
-        out[r["code"]] = r["n"]
-    return out
-
+class Root(NamedTuple):
+    """Customers and tables of the root, and the chance of a word nobody has seen."""
 
-_TOTALS = pa.list_(pa.struct([("code", pa.int32()), ("n", pa.int64())]))
+    customers: float
+    tables: float
+    base: float
 
 
-def _listed(totals: np.ndarray) -> list[dict]:
-    return [{"code": int(i), "n": int(totals[i])} for i in np.flatnonzero(totals)]
+class Bucket:
+    """Counts and seating of the words of one bucket: cells (word, context), sorted, and words.
 
+    ``contexts`` are those of the cells and the words themselves, as ``own`` tells.
+    """
 
-def count_words(docs: DataFrame, buckets: int) -> DataFrame:
-    """Stored counts of all (word, context) cells of the texts, one row a bucket."""
+    def __init__(self, words: np.ndarray, contexts: np.ndarray, counts: np.ndarray):
+        self.counts = counts.astype(np.int64)
+        self.first_word = np.flatnonzero(np.append(True, np.diff(words) != 0))
+        self.words = words[self.first_word]
+        self.word_of = np.repeat(np.arange(len(self.words)), np.diff(np.append(self.first_word, len(words))))
+        self.contexts, at = np.unique(np.append(contexts, self.words & _CONTEXT_BITS), return_inverse=True)
+        self.context_of, self.own = np.split(at, [len(contexts)])
+        self.uses = np.add.reduceat(self.counts, self.first_word)
+        self.seats = [np.ones(len(x), dtype=np.int64) for x in (words, self.words)]
+
+    def by_context(self, numbers: np.ndarray) -> np.ndarray:
+        """Sums over the cells of each context."""
+        return np.bincount(self.context_of, numbers, len(self.contexts)).astype(np.int64)
+
+    def root_chances(self, root: Root) -> np.ndarray:
+        """Chance of each word in the root."""
+        passed = (_STRENGTH + _DISCOUNT * root.tables) * root.base
+        return (np.add.reduceat(self.seats[0], self.first_word) - _DISCOUNT * self.seats[1] + passed) / (root.customers + _STRENGTH)
+
+    def log_chances(self, root: Root, tables: np.ndarray, customers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log10 chances in parts, with the tables and customers of all contexts.
+
+        The chance of a word in a context is the context's chance to pass a draw on, times the word's weight: its
+        own customers there against those passed on, and its chance in the root.  Returns the weight by cell, the
+        weight by word where the context doesn't have it, and the chance to pass on by word as a context.
+        """
+        passed, chance = _STRENGTH + _DISCOUNT * tables, self.root_chances(root)
+        own = (self.counts - _DISCOUNT * self.seats[0]) / passed[self.context_of]
+        return np.log10(own + chance[self.word_of]), np.log10(chance), np.log10(passed / (customers + _STRENGTH))[self.own]
+
+    def sweep(self, root: Root, tables: np.ndarray, rng: np.random.Generator) -> None:
+        """Reseat all dishes, given all other tables: cells first, then words."""
+        chance = self.root_chances(root)[self.word_of]
+        others = np.maximum(tables[self.context_of] - self.seats[0], 0)
+        self.seats[0] = draw_tables(self.counts, (_STRENGTH + _DISCOUNT * others) * chance, _DISCOUNT * chance, rng)
+        customers = np.add.reduceat(self.seats[0], self.first_word)
+        weight = (_STRENGTH + _DISCOUNT * np.maximum(root.tables - self.seats[1], 0)) * root.base
+        self.seats[1] = draw_tables(customers, weight, np.full(len(customers), _DISCOUNT * root.base), rng)
+
+
+def _merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(words, contexts, counts) of several lists as one, sorted, with equal pairs added up; ``parts`` is emptied."""
+    words, contexts, counts = _joined(parts)
+    order = np.lexsort((contexts, words))
+    words, contexts = words[order], contexts[order]
+    first = np.flatnonzero(np.append(True, (np.diff(words) != 0) | (np.diff(contexts) != 0)))
+    return words[first], contexts[first], np.add.reduceat(counts[order], first)
+
+
+def count_pairs(docs: DataFrame, buckets: int) -> DataFrame:
+    """Stored cells of all buckets: how often the texts have each word after each other word."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, keys, _ in _gathered(batches):
-            keys, counts = np.unique(keys, return_counts=True)
-            for bucket, own in _by_bucket(keys, buckets):
-                yield pa.RecordBatch.from_pylist([{"bucket": bucket, "keys": pack(keys[own]), "counts": pack(counts[own].astype(np.uint32))}],
-                                                 pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
-
-    def merge(parts: pa.Table) -> pa.Table:
-        keys = np.concatenate([unpack(b.as_py(), np.uint64) for b in parts["keys"]])
-        counts = np.concatenate([unpack(b.as_py(), np.uint32) for b in parts["counts"]])
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order]
-        first = np.flatnonzero(np.append(True, np.diff(keys) > 0))
-        keys, counts = keys[first], np.add.reduceat(counts.astype(np.int64), first)
-        customers = np.bincount((keys & np.uint64(0xFFFF)).astype(np.int64), counts, _CODES).astype(np.int64)
-        state = Bucket(keys, counts)
-        return pa.table({"bucket": parts["bucket"][:1], "keys": [pack(keys)], "counts": [pack(counts)],
-                         "n_words": [len(state.words)], "n_tokens": [int(counts.sum())],
-                         "customers": pa.array([_listed(customers)], _TOTALS), "tables": pa.array([_listed(state.tables())], _TOTALS)})
-
-    totals = "array<struct<code int, n long>>"
-    parts = docs.select("number", "text").mapInArrow(count, "bucket int, keys binary, counts binary")
-    return stored(parts.groupBy("bucket").applyInArrow(
-        merge, f"bucket int, keys binary, counts binary, n_words long, n_tokens long, customers {totals}, tables {totals}"), "cells")
-
-
-def seat_customers(cells: DataFrame, customers: np.ndarray, vocabulary: int, samples: int, sweeps: int,
-                   exchanges: int, seed: int) -> tuple[DataFrame, list[Totals]]:
-    """Stored buckets with ``samples`` seatings each, and the totals of every seating over all buckets.
+        for _, words, contexts, _ in _gathered(batches):
+            words, contexts, counts = _merged([(words, contexts, np.ones(len(words), dtype=np.int64))])
+            for bucket, own in _by_bucket(words, buckets):
+                yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int32()), "words": [pack(words[own])],
+                                                  "contexts": [pack(contexts[own])], "numbers": [pack(counts[own])]})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, bucket = [], 0, None
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            bucket = row["bucket"]
+            held.append((unpack(row["words"], np.uint64), unpack(row["contexts"], np.uint64), unpack(row["numbers"], np.int64)))
+            if sum(len(h[0]) for h in held) > 2 * size + _BATCH_TOKENS:
+                held = [_merged(held)]
+                size = len(held[0][0])
+        words, contexts, counts = _merged(held)
+        state = Bucket(words, contexts, counts)
+        yield pa.RecordBatch.from_pydict({
+            "bucket": pa.array([bucket], pa.int32()), "part": pa.array([_CELLS], pa.int32()), "words": [pack(words)],
+            "contexts": [pack(contexts)], "numbers": [pack(state.counts)], "n_words": [len(state.words)],
+            "n_cells": [len(words)], "n_tokens": [int(counts.sum())]})
+
+    parts = docs.select("number", "text").mapInArrow(count, "bucket int, words binary, contexts binary, numbers binary")
+    return stored(parts.groupBy("bucket").applyInArrow(merge, f"{_PIECES}, n_words long, n_cells long, n_tokens long"), "cells")
+
+
+def _bucket(pieces: list[dict]) -> tuple[Bucket, np.ndarray]:
+    """A bucket from its pieces, with the tables and customers of its contexts in all buckets."""
+    pieces = sorted(pieces, key=lambda piece: piece["part"])
+    state = Bucket(*[unpack(pieces[0][c], t) for c, t in (("words", np.uint64), ("contexts", np.uint64), ("numbers", np.int64))])
+    if pieces[1]["part"] == _SEATS:
+        state.seats = np.split(unpack(pieces[1]["numbers"], float), [len(state.counts)])
+    return state, np.concatenate([unpack(p["numbers"], float).reshape(2, -1) for p in pieces if p["part"] >= 0], axis=1)
+
+
+def _told(bucket: int, state: Bucket, tables: np.ndarray, parts: int) -> Iterator[dict]:
+    """Tables and customers by context in one bucket, a piece for each part of the contexts."""
+    numbers = np.stack([tables, state.by_context(state.counts)]).astype(float)
+    for part, own in _by_bucket(state.contexts, parts):
+        yield {"bucket": bucket, "part": part, "contexts": pack(state.contexts[own]), "numbers": pack(numbers[:, own].ravel())}
+
+
+_PIECE = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), ("words", pa.binary()), ("contexts", pa.binary()), ("numbers", pa.binary())])
+
+
+def _shared(told: DataFrame) -> DataFrame:
+    """Every bucket's numbers by context, summed over all buckets, in the order it told them."""
+    def add(parts: pa.Table) -> pa.Table:
+        contexts = [unpack(c.as_py(), np.uint64) for c in parts["contexts"]]
+        known, at = np.unique(np.concatenate(contexts), return_inverse=True)
+        numbers = np.concatenate([unpack(n.as_py(), float).reshape(2, -1) for n in parts["numbers"]], axis=1)
+        sums = np.stack([np.bincount(at, n, len(known)) for n in numbers])
+        ends = np.cumsum([len(c) for c in contexts])[:-1]
+        return pa.Table.from_pylist([{"bucket": b.as_py(), "part": p.as_py(), "numbers": pack(sums[:, own].ravel())}
+                                     for b, p, own in zip(parts["bucket"], parts["part"], np.split(at, ends))], _PIECE)
+
+    return told.groupBy("part").applyInArrow(add, _PIECES)
+
+
+def seat_customers(cells: DataFrame, root: Root, parts: int, samples: int, sweeps: int, exchanges: int, seed: int) -> tuple[DataFrame, Root]:
+    """All pieces of the buckets with their average seating over ``samples``, and the root under it.
 
     In each of ``exchanges`` rounds all buckets run ``sweeps`` Gibbs sweeps with the table counts of the others
     from the round before; the last round goes on for one more sweep per sample.
     """
-    spark = cells.sparkSession
-    tables = _summed(cells, "tables")
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            state = Bucket(*[unpack(row[c], t) for c, t in (("words", np.uint64), ("contexts", np.uint64), ("numbers", np.int64))])
+            yield pa.RecordBatch.from_pylist(list(_told(row["bucket"], state, state.by_context(state.seats[0]), parts)), _PIECE)
+
+    def sampler(turn: int, root: Root, kept: int):
+        def sample(pieces: pa.Table) -> pa.Table:
+            state, (tables, _) = _bucket(pieces.to_pylist())
+            bucket = pieces["bucket"][0].as_py()
+            rng = np.random.default_rng([seed, turn, bucket])
+            seats = [np.zeros(len(s)) for s in state.seats]
+            for i in range(sweeps + kept - 1):
+                state.sweep(root, tables, rng)
+                if i >= sweeps - 1:
+                    seats = [total + s / kept for total, s in zip(seats, state.seats)]
+            told = pa.Table.from_pylist(
+                [{"bucket": bucket, "part": _SEATS, "numbers": pack(np.concatenate(seats)) if turn == exchanges - 1 else None},
+                 *_told(bucket, state, np.bincount(state.context_of, seats[0], len(state.contexts)), parts)], _PIECE)
+            return told.append_column("customers", pa.array([seats[0].sum()] + [0.0] * (len(told) - 1))).append_column(
+                "tables", pa.array([seats[1].sum()] + [0.0] * (len(told) - 1)))
+        return sample
+
+    columns = _PIECE.names
+    cells = cells.select(columns)
+    shared = _shared(cells.mapInArrow(begin, _PIECES))
     for turn in range(exchanges):
-        kept = samples if turn == exchanges - 1 else 1
-        shared = spark.sparkContext.broadcast((customers, tables))  # one number a restaurant
-
-        def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known, before = shared.value
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                state = Bucket(unpack(row["keys"], np.uint64), unpack(row["counts"], np.int64))
-                rng = np.random.default_rng([seed, turn, row["bucket"]])
-                seatings, totals = [], []
-                for i in range(sweeps + kept - 1):
-                    state.sweep(Totals(known, before, vocabulary), rng)
-                    if i >= sweeps - 1:
-                        seatings += [pack(s.astype(np.uint32)) for s in state.seats]
-                        totals.append(_listed(state.tables()))
-                out = {"bucket": row["bucket"], "seats": seatings if turn == exchanges - 1 else []}
-                if turn == exchanges - 1:
-                    out |= {"keys": row["keys"], "counts": row["counts"]}
-                out |= {f"tables{i}": t for i, t in enumerate(totals)}
-                yield pa.RecordBatch.from_pylist([out], pa.schema(
-                    [("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("seats", pa.list_(pa.binary()))]
-                    + [(f"tables{i}", _TOTALS) for i in range(kept)]))
-
-        columns = ", ".join(f"tables{i} array<struct<code int, n long>>" for i in range(kept))
-        seated = stored(cells.select("bucket", "keys", "counts").mapInArrow(
-            sample, f"bucket int, keys binary, counts binary, seats array<binary>, {columns}"), "seated")
-        found = [_summed(seated, f"tables{i}") for i in range(kept)]
-        tables = found[0]
-    return seated.select("bucket", "keys", "counts", "seats"), [Totals(customers, t, vocabulary) for t in found]
-
-
-def predict_words(state: Bucket, seatings: list, models: list[Totals], keys: np.ndarray) -> np.ndarray:
-    """Chance of each key's word in its context, averaged over all seatings, as (customers, tables) by level."""
-    def found(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-        return at, known[at] == wanted
-
-    cell, has_cell = found(state.keys, keys)
-    pair, has_pair = found(state.pairs, keys >> np.uint64(8))
-    word, has_word = found(state.words, keys >> np.uint64(16))
-    context = (keys & np.uint64(0xFFFF)).astype(np.int64)
-    out = np.zeros(len(keys))
-    for ((cells, pairs, words), seats), model in zip(seatings, models):
-        chance = model.predict(words[word] * has_word, seats[2][word] * has_word, _ROOT, model.base)
-        chance = model.predict(pairs[pair] * has_pair, seats[1][pair] * has_pair, (context >> 8) + _ONE, chance)
-        out += model.predict(cells[cell] * has_cell, seats[0][cell] * has_cell, context, chance)
-    return out / len(models)
+        seated = stored(cells.union(shared).groupBy("bucket").applyInArrow(
+            sampler(turn, root, samples if turn == exchanges - 1 else 1), f"{_PIECES}, customers double, tables double"), "seated")
+        customers, tables = seated.agg(F.sum("customers"), F.sum("tables")).first()
+        root = Root(customers or 0, tables or 0, root.base)
+        shared = _shared(seated.where("part >= 0").select(columns))
+    return cells.union(seated.where(F.col("part") == _SEATS).select(columns)).union(shared), root
 
 
 def score_texts(docs: DataFrame, learned: DataFrame, samples: int = 3, sweeps: int = 2, exchanges: int = 3, seed: int = 42) -> DataFrame:
@@ -291,45 +309,52 @@ def score_texts(docs: DataFrame, learned: DataFrame, samples: int = 3, sweeps: i
     numbered = docs.select(F.monotonically_increasing_id().alias("number"), "doc_id", "text")
     size = learned.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = min(size // _BUCKET_BYTES + 1, 1 << 16)
-    cells = count_words(learned.select(F.monotonically_increasing_id().alias("number"), "text"), buckets)
-    vocabulary, tokens = (v or 0 for v in cells.agg(F.sum("n_words"), F.sum("n_tokens")).first())
-    seated, models = seat_customers(cells, _summed(cells, "customers"), vocabulary, samples, sweeps, exchanges, seed)
+    cells = count_pairs(learned.select(F.monotonically_increasing_id().alias("number"), "text"), buckets)
+    vocabulary, pairs, tokens = (v or 0 for v in cells.agg(F.sum("n_words"), F.sum("n_cells"), F.sum("n_tokens")).first())
+    # With few parts of the contexts, the pieces exchanged grow slower than the square of the buckets.
+    pieces, root = seat_customers(cells, Root(pairs, vocabulary, 1 / (vocabulary + 1)), 4 * isqrt(buckets - 1) + 1,
+                                  samples, sweeps, exchanges, seed)
     # A bucket with a very frequent word gets several tasks, each with its own copy of the bucket.
     loads = {r["bucket"]: r["n_tokens"] for r in cells.select("bucket", "n_tokens").collect()}
     copies = [int(loads.get(b, 0) // (4 * _BATCH_TOKENS)) + 1 for b in range(buckets)]
-    shared = spark.sparkContext.broadcast((models, copies))  # one number a restaurant and a bucket
+    shared = spark.sparkContext.broadcast(copies)  # one number a bucket
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, (start, keys, places) in enumerate(_gathered(batches)):
-            order = np.argsort(keys)
-            keys, places = keys[order], places[order].astype(np.uint32)
-            for bucket, own in _by_bucket(keys, buckets):
-                wanted, counts = np.unique(keys[own], return_counts=True)
+        for turn, (start, words, contexts, places) in enumerate(_gathered(batches)):
+            order = np.lexsort((contexts, words))
+            words, contexts, places = words[order], contexts[order], places[order]
+            for bucket, own in _by_bucket(words, buckets):
+                first = np.flatnonzero(np.append(True, (np.diff(words[own]) != 0) | (np.diff(contexts[own]) != 0)))
+                counts = np.diff(np.append(first, own.stop - own.start))
                 yield pa.RecordBatch.from_pylist(
-                    [{"bucket": bucket, "copy": (start + turn) % shared.value[1][bucket], "start": start, "keys": pack(wanted),
-                      "counts": pack(counts.astype(np.uint32)), "places": pack(places[own])}],
-                    pa.schema([("bucket", pa.int32()), ("copy", pa.int32()), ("start", pa.int64()), ("keys", pa.binary()),
-                               ("counts", pa.binary()), ("places", pa.binary())]))
+                    [{"bucket": bucket, "copy": (start + turn) % shared.value[bucket], "start": start, "words": pack(words[own][first]),
+                      "contexts": pack(contexts[own][first]), "counts": pack(counts.astype(np.uint32)), "places": pack(places[own])}],
+                    pa.schema([("bucket", pa.int32()), ("copy", pa.int32()), ("start", pa.int64()), ("words", pa.binary()),
+                               ("contexts", pa.binary()), ("counts", pa.binary()), ("places", pa.binary())]))
+
+    def found(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+        return at, known[at] == wanted
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        models, _ = shared.value
         # A bucket without learned words holds one that no text has.
-        nobody = {"keys": pack(np.zeros(1, np.uint64)), "counts": pack(np.zeros(1, np.int64)), "seats": [pack(np.zeros(1, np.uint32))] * 3 * len(models)}
-        row = (known.to_pylist() or [nobody])[0]
-        state, seatings = Bucket(unpack(row["keys"], np.uint64), unpack(row["counts"], np.int64)), []
-        for i in range(0, len(row["seats"]), 3):
-            state.seats = [unpack(s, np.uint32).astype(np.int64) for s in row["seats"][i:i + 3]]
-            seatings.append((state.customers(), state.seats))
-        uses = np.add.reduceat(np.add.reduceat(state.counts, state.first_pair), state.first_word)
+        nobody = [{"part": _CELLS, "words": pack(np.zeros(1, np.uint64)), "contexts": pack(np.zeros(1, np.uint64)), "numbers": pack(np.zeros(1, np.int64))},
+                  {"part": _SEATS, "numbers": pack(np.zeros(2))}, {"part": 0, "numbers": pack(np.zeros(2))}]
+        state, (tables, customers) = _bucket(known.select(_PIECE.names).to_pylist() or nobody)
+        cells = pair_keys(state.words[state.word_of], state.contexts[state.context_of])
+        order = np.argsort(cells)
+        cells, (in_cell, in_root, passed) = cells[order], state.log_chances(root, tables, customers)
+        in_cell, unseen = in_cell[order], np.log10((_STRENGTH + _DISCOUNT * root.tables) * root.base / (root.customers + _STRENGTH))
         out = []
-        for start, keys, counts, places in zip(*[asked[c] for c in ("start", "keys", "counts", "places")]):
-            keys, counts, places = unpack(keys.as_py(), np.uint64), unpack(counts.as_py(), np.uint32), unpack(places.as_py(), np.uint32)
-            at = np.minimum(np.searchsorted(state.words, keys >> np.uint64(16)), len(state.words) - 1)
-            seen = uses[at] * (state.words[at] == keys >> np.uint64(16))
-            chances = predict_words(state, seatings, models, keys)
+        for start, words, contexts, counts, places in zip(*[asked[c] for c in ("start", "words", "contexts", "counts", "places")]):
+            words, contexts = unpack(words.as_py(), np.uint64), unpack(contexts.as_py(), np.uint64)
+            counts, places = unpack(counts.as_py(), np.uint32), unpack(places.as_py(), np.uint32)
+            word, seen = found(state.words, words)
+            cell, paired = found(cells, pair_keys(words, contexts))
+            chances = np.where(paired, in_cell[cell], np.where(seen, in_root[word], unseen)) + passed[word] * seen
+            values = (np.ones(len(words)), seen, np.log10((state.uses[word] * seen + 1) / (tokens + vocabulary + 1)), chances)
             texts, text = np.unique(places, return_inverse=True)
-            sums = [np.bincount(text, np.repeat(v, counts), len(texts)) for v in
-                    (np.ones(len(keys)), seen > 0, np.log10((seen + 1) / (tokens + vocabulary + 1)), np.log10(chances))]
+            sums = [np.bincount(text, np.repeat(v, counts), len(texts)) for v in values]
             out.append({"start": start.as_py(), "texts": pack(texts), "sums": pack(np.concatenate(sums))})
         return pa.Table.from_pylist(out, pa.schema([("start", pa.int64()), ("texts", pa.binary()), ("sums", pa.binary())]))
 
@@ -341,9 +366,9 @@ def score_texts(docs: DataFrame, learned: DataFrame, samples: int = 3, sweeps: i
         return pa.table({"number": parts["start"][0].as_py() + texts.astype(np.int64), "n_tokens": np.rint(n).astype(np.int64),
                          "n_known": np.rint(known).astype(np.int64), "base_score": base, "score": score})
 
-    asked = numbered.select("number", "text").mapInArrow(ask, "bucket int, copy int, start long, keys binary, counts binary, places binary")
+    asked = numbered.select("number", "text").mapInArrow(ask, "bucket int, copy int, start long, words binary, contexts binary, counts binary, places binary")
     spread = F.explode(F.sequence(F.lit(0), F.element_at(F.array(*[F.lit(c - 1) for c in copies]), F.col("bucket") + 1)))
-    answers = asked.groupBy("bucket", "copy").cogroup(seated.withColumn("copy", spread).groupBy("bucket", "copy")).applyInArrow(
+    answers = asked.groupBy("bucket", "copy").cogroup(pieces.withColumn("copy", spread).groupBy("bucket", "copy")).applyInArrow(
         answer, "start long, texts binary, sums binary")
     scores = answers.groupBy("start").applyInArrow(add, "number long, n_tokens long, n_known long, base_score double, score double")
     return numbered.select("number", "doc_id").join(scores, "number").select(

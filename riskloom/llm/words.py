@@ -21,14 +21,14 @@ _RUN_FACTOR = 0xD6E8FEB86659FD93
 _MASK = (1 << 64) - 1
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_CODES = _mix(np.arange(1, 257, dtype=np.uint64) * _WORD_FACTOR)
+_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _WORD_FACTOR)
 _POWERS = np.cumprod(np.full(4096, _WORD_FACTOR, dtype=np.uint64), dtype=np.uint64)
 
 #: Text is split at ASCII white space: space and the control characters 9 to 13.
@@ -76,7 +76,7 @@ def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
         bounds = np.stack([own, over], axis=1).ravel()
         out[done:stop] = np.add.reduceat(np.append(codes, np.uint64(0)), bounds - own[0])[::2]
         done = stop
-    return _mix(out)
+    return mix(out)
 
 
 class Words:

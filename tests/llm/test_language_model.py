@@ -33,19 +33,30 @@ def test_tables_follow_their_full_conditional():
 
 def test_chances_of_all_words_in_a_context_add_up_to_one():
     rng = np.random.default_rng(5)
-    contexts = np.array([0, 97 << 8 | 98, 97 << 8 | 99, 101 << 8], dtype=np.uint64)
-    tokens = (rng.zipf(1.5, 4000) % 60 + 1).astype(np.uint64) << np.uint64(16) | contexts[rng.integers(0, 3, 4000)]
-    keys, counts = np.unique(tokens, return_counts=True)
-    state = lm.Bucket(keys, counts)
-    customers = np.bincount((keys & np.uint64(0xFFFF)).astype(int), counts, lm._CODES).astype(np.int64)
-    seatings, models = [], []
+    names = np.arange(1, 62, dtype=np.uint64) << np.uint64(24)  # the last one is never drawn
+    words, contexts = names[rng.zipf(1.5, 4000) % 60], names[rng.integers(0, 3, 4000)]
+    state = lm.Bucket(*lm._merged([(words, contexts, np.ones(4000, dtype=np.int64))]))
     for _ in range(3):
-        state.sweep(lm.Totals(customers, state.tables(), len(state.words)), rng)
-        seatings.append((state.customers(), list(state.seats)))
-        models.append(lm.Totals(customers, state.tables(), len(state.words)))
-    for context in contexts:
-        every = np.append(state.words, np.uint64(999)) << np.uint64(16) | context
-        assert lm.predict_words(state, seatings, models, every).sum() == pytest.approx(1)
+        for sweep in (True, False):
+            root = lm.Root(state.seats[0].sum(), state.seats[1].sum(), 1 / (len(state.words) + 1))
+            tables = state.by_context(state.seats[0])
+            if sweep:
+                state.sweep(root, tables, rng)
+        in_cell, in_root, passed = state.log_chances(root, tables, state.by_context(state.counts))
+        nobody = (1 + root.tables / 2) * root.base / (root.customers + 1)
+        for context in (*names[:3], names[40]):  # no word comes after the last one
+            weights = 10 ** in_root
+            here = state.contexts[state.context_of] == context
+            weights[state.word_of[here]] = 10 ** in_cell[here]
+            assert (weights.sum() + nobody) * 10 ** passed[state.words == context] == pytest.approx(1)
+
+
+def test_a_context_is_the_whole_word_before(spark):
+    # Made-up texts: both first words end alike, so only the whole word tells what follows.
+    learned = spark.createDataFrame([(i, "stone wall" if i % 2 else "throne room") for i in range(200)], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "stone wall"), (2, "stone room"), (3, "throne room"), (4, "throne wall")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in lm.score_texts(docs, learned).collect()}
+    assert min(scores[1], scores[3]) > max(scores[2], scores[4]) + 1
 
 
 def test_scores_of_a_folder(spark, data_root):
@@ -64,6 +75,20 @@ def test_scores_of_a_folder(spark, data_root):
     assert sum(got[i].score for i in held) > 0.98 * sum(got[i].base_score for i in held)
 
 
+def test_many_buckets_give_the_counts_of_one(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"w{n}" for n in rng.zipf(1.4, 30) % 200) for _ in range(300)]  # made-up words
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = []
+    for size in (lm._BUCKET_BYTES, 3000):
+        monkeypatch.setattr(lm, "_BUCKET_BYTES", size)
+        found.append(sorted(lm.score_texts(docs, docs.where("doc_id % 5 > 0")).collect()))
+    one, many = found
+    assert [r[:4] for r in one] == [r[:4] for r in many]
+    assert [r.base_score for r in one] == pytest.approx([r.base_score for r in many])
+    assert sum(r.score for r in one) == pytest.approx(sum(r.score for r in many), rel=0.01)
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None), (2, " \t"), (3, "x" * 100_000), (4, "A é")], "doc_id long, text string")
     rows = sorted((r.doc_id or 0, r.n_tokens, r.n_known) for r in lm.score_texts(docs, docs.where("doc_id = 1")).collect())
