@@ -23,9 +23,10 @@ from riskloom.llm.words import range_hashes, text_slices
 
 #: How byte-level vocabularies of this kind part a text before encoding.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_TEXT_BYTES = 4_000_000
-#: Distinct words that a worker remembers before it starts anew; a word takes about 40 bytes.
-_REMEMBERED = 3_000_000
+#: Text encoded at once.  What a worker takes for a slice stays with it until it ends, so slices are small.
+_TEXT_BYTES = 500_000
+#: Bytes of words and their ids that a worker remembers before it starts anew; a word takes about 40.
+_REMEMBERED_BYTES = 16_000_000
 
 
 def _byte_characters() -> dict[str, int]:
@@ -64,6 +65,10 @@ class _Encoder:
         self.start = self.size = np.empty(0, dtype=np.int64)
         self.ids = np.empty(0, dtype=np.uint32)
 
+    def remembered(self) -> int:
+        """Bytes taken by the words known so far."""
+        return self.keys.nbytes + self.start.nbytes + self.size.nbytes + self.ids.nbytes
+
     def learn(self, keys: np.ndarray, words: list[bytes]) -> None:
         """Encode new words, most of them in one call."""
         joined = np.array([w[:1].isspace() and not w[-1:].isspace() for w in words])
@@ -95,7 +100,7 @@ class _Encoder:
         start = np.flatnonzero(cut)
         end = np.append(start[1:], len(data))
         keys, first, word = np.unique(range_hashes(data, start, end), return_index=True, return_inverse=True)
-        if len(self.keys) > _REMEMBERED:
+        if self.remembered() > _REMEMBERED_BYTES:
             self.forget()
         place = np.searchsorted(self.keys, keys)
         new = np.ones(len(keys), dtype=bool) if not len(self.keys) else \
