@@ -69,9 +69,15 @@ def _with_extras(matrix: DataFrame, forecasts: dict, clusters: DataFrame | None)
     return clustering.attach_clusters(out, clusters)
 
 
-def train(spark: SparkSession, data_dir: str, out: str, sizes: dict[str, dict] | None = None) -> Learning:
-    """Fit all models on the train months and store them under ``out`` with their metrics tables."""
+def train(spark: SparkSession, data_dir: str, out: str, sizes: dict[str, dict] | None = None,
+          monthly: DataFrame | None = None) -> Learning:
+    """Fit all models on the train months and store them under ``out`` with their metrics tables.
+
+    ``monthly`` has the stored monthly statistics of the folder; without it they are made from the feeds.
+    """
     parts, lrn = StoredParts(spark, out), Learning(spark, data_dir, sizes)
+    if monthly is not None:
+        lrn.monthly_wide = monthly
     lrn.panel_features.write.mode("overwrite").parquet(os.path.join(out, "features"))
     # Forecasts gated by test R^2 become extra features for the classifiers.
     rows, fitted = _forecasts(lrn)
@@ -140,8 +146,9 @@ def early_warning(spark: SparkSession, data_dir: str, out_dir: str | None = None
     dashboard of the latest model month, sorted by alert score.
     """
     out = out_dir or work_dir(spark, "early_warning")
-    prepare_tables(spark, data_dir, os.path.join(out, "prepared"))
-    inputs = train(spark, data_dir, out, sizes)
+    prepared = os.path.join(out, "prepared")
+    prepare_tables(spark, data_dir, prepared)
+    inputs = train(spark, data_dir, out, sizes, spark.read.parquet(os.path.join(prepared, "monthly_wide")))
     latest = inputs.model_rows.agg(F.max("period")).first()[0]
     dashboard = score(inputs, out, latest).select(*KEYS, "posterior", "p_high_next", "alert_score", "state", "level", "rank")
     dashboard.orderBy("rank").write.mode("overwrite").parquet(os.path.join(out, "dashboard"))

@@ -5,7 +5,8 @@ import tempfile
 
 import pytest
 
-from riskloom.plans import learning, warning
+from riskloom.plans import inputs, learning, prepare, warning
+from riskloom.session import work_dir
 
 SIZES = {"rf": {"num_trees": 3}, "gbt": {"rounds": 2}, "lr": {"max_iter": 10}}
 
@@ -49,3 +50,26 @@ def test_backtest_folds_grow_and_cover_the_test_rows(spark, sf0001):
     for r in rows:
         figures = (r.threshold, r.f1, r.ap, r.auc)
         assert all(v is None for v in figures) if r.skipped else all(0 <= v <= 1 for v in figures)
+
+
+def test_training_starts_from_the_prepared_statistics(spark, sf0001, monkeypatch):
+    """The full run aggregates the readings once, for the prepared tables, and the panel is the same."""
+    class Reached(Exception):
+        pass
+
+    def stop(*_):
+        raise Reached
+
+    def again(*_):
+        raise AssertionError("the readings are aggregated again")
+
+    expected = {(r.entity, r.period): r for r in prepare.panel_features(spark, sf0001).collect()}
+    monkeypatch.setattr(inputs, "monthly_wide", again)
+    monkeypatch.setattr(warning, "_forecasts", stop)
+    out = work_dir(spark, "prepared_statistics")
+    with pytest.raises(Reached):
+        warning.early_warning(spark, sf0001, out)
+    rows = spark.read.parquet(f"{out}/features").collect()
+    assert len(rows) == len(expected) > 0
+    for r in rows:
+        assert list(r) == [pytest.approx(v, abs=1e-6) if isinstance(v, float) else v for v in expected[r.entity, r.period]]
