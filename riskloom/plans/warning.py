@@ -166,5 +166,7 @@ def score_month(spark: SparkSession, data_dir: str, month: dt.date = dt.date(202
     folder = model_dir or _last_run.get((spark.sparkContext.applicationId, data_dir))
     if folder is None:
         folder = work_dir(spark, "models")
-        train(spark, data_dir, folder)
-    return score(ModelInputs(spark, data_dir), folder, month).drop("rank")
+        inputs = train(spark, data_dir, folder)  # its panel is stored already
+    else:
+        inputs = ModelInputs(spark, data_dir)
+    return score(inputs, folder, month).drop("rank")

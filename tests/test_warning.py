@@ -73,3 +73,27 @@ def test_training_starts_from_the_prepared_statistics(spark, sf0001, monkeypatch
     assert len(rows) == len(expected) > 0
     for r in rows:
         assert list(r) == [pytest.approx(v, abs=1e-6) if isinstance(v, float) else v for v in expected[r.entity, r.period]]
+
+
+def test_a_month_scored_right_after_training_uses_its_panel(spark, sf0001, run, monkeypatch):
+    """The readings are aggregated once for both, and the rows are those of a later scoring."""
+    calls, aggregate = [], inputs.monthly_wide
+
+    def counted(*args):
+        calls.append(args)
+        return aggregate(*args)
+
+    def trained(spark, data_dir, folder):
+        lrn = learning.Learning(spark, data_dir, SIZES)
+        lrn.panel_features.count()
+        monkeypatch.setattr(warning, "score", lambda given, _, month: score(given, run[0], month))
+        return lrn
+
+    month, score = dt.date(2022, 5, 1), warning.score
+    later = warning.score_month(spark, sf0001, month, run[0]).collect()
+    monkeypatch.setattr(inputs, "monthly_wide", counted)
+    monkeypatch.setattr(warning, "_last_run", {})
+    monkeypatch.setattr(warning, "train", trained)
+    rows = warning.score_month(spark, sf0001, month).collect()
+    assert len(calls) == 1
+    assert sorted((r.entity, r.level) for r in rows) == sorted((r.entity, r.level) for r in later) != []
